@@ -24,7 +24,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lapselens", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
