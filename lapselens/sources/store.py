@@ -58,15 +58,23 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and return its path."""
-        versions = self._versions(name)
-        number = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.root}/{name}/v{number:08d}"
+        path = self.new_version_path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def new_version_path(self, name: str) -> str:
+        """Folder for the next version of ``name``; call :meth:`commit` once it is complete."""
+        versions = self._versions(name)
+        number = (versions[-1][0] + 1) if versions else 1
+        return f"{self.root}/{name}/v{number:08d}"
+
+    def commit(self, version_path: str) -> None:
+        """Mark a version folder written outside :meth:`write` (a saved model) as complete."""
+        self._fs.create(self._Path(version_path, MARKER), True).close()
+
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
