@@ -474,3 +474,43 @@ QUERY_SQL = {
     "regression_error": REGRESSION_ERROR_SQL,
     "value_at_risk_topk": VALUE_AT_RISK_TOPK_SQL,
 }
+
+STREAM_CUSTOMER_STATE_SQL = f"""WITH {LOG}
+SELECT customer_no, min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase,
+       count(DISTINCT basket_id) AS baskets, count(*) AS lines, coalesce(sum(item_net_amount), 0) AS spend
+FROM log GROUP BY customer_no"""
+
+STREAM_CHURN_FLAGS_SQL = f"""WITH {LOG}, {BOUNDS},
+last AS (SELECT customer_no, max(transaction_date) AS last_purchase FROM log GROUP BY customer_no)
+SELECT customer_no, last_purchase, {_days('last_purchase', 'hi')} AS recency_days,
+       CAST(CASE WHEN {_days('last_purchase', 'hi')} >= 14 THEN 1 ELSE 0 END AS INTEGER) AS churned
+FROM last, bounds"""
+
+
+def _correlations() -> str:
+    features = BEHAVIOUR + ["events_lag1", "amount_lag1"]
+    selects = []
+    for i, a in enumerate(features):
+        for b in features[i + 1:]:
+            selects.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr({a}::DOUBLE, {b}::DOUBLE) AS corr FROM ts"
+            )
+    body = "\nUNION ALL ".join(selects)
+    return f"""WITH ts AS ({TRAINING_SET_SQL}),
+pairs AS ({body}),
+clean AS (SELECT col_a, col_b, CASE WHEN isnan(corr) THEN NULL ELSE corr END AS corr FROM pairs)
+SELECT col_a, col_b, corr, abs(corr) AS abs_corr FROM clean"""
+
+
+CORRELATION_PAIRS_SQL = _correlations()
+
+QUERY_SQL.update(
+    {
+        "stream_feed_ingest": MERGE_FEED_INTO_LOG_SQL,
+        "stream_dedupe_lines": DEDUPE_LINES_SQL,
+        "stream_basket_totals": BASKET_TOTALS_SQL,
+        "stream_customer_state": STREAM_CUSTOMER_STATE_SQL,
+        "stream_churn_flags": STREAM_CHURN_FLAGS_SQL,
+        "correlation_pairs": CORRELATION_PAIRS_SQL,
+    }
+)
