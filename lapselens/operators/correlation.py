@@ -1,8 +1,10 @@
 """Pairwise Pearson correlation of feature columns.
 
-All column pairs are computed in one aggregate pass (Spark's ``corr`` skips
-rows where either value is null, and returns null for fewer than two rows or
-a constant column), then unpivoted to one row per pair.
+All column pairs are computed in one aggregate pass from the centred sums
+``regr_sxx``, ``regr_syy`` and ``regr_sxy``, which only count rows where both
+values are present. The ratio is a ``try_divide``, so a constant column (or
+fewer than two rows) gives null rather than a division error. The result is
+then unpivoted to one row per pair.
 """
 
 from __future__ import annotations
@@ -16,7 +18,11 @@ from pyspark.sql import functions as F
 def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per unordered pair (col_a listed before col_b): corr and |corr|."""
     pairs = list(combinations(columns, 2))
-    aggs = [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_c{i}") for i, (a, b) in enumerate(pairs)]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+        aggs.append(F.try_divide(F.regr_sxy(y, x), spread).alias(f"_c{i}"))
     wide = df.agg(*aggs)
     entries = [
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_c{i}").alias("corr"))

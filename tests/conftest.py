@@ -20,10 +20,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+        pytest.fail("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
+    return root.rstrip("/")
 
 
 @pytest.fixture()
