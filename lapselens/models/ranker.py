@@ -8,9 +8,11 @@ Since s lies in (0, 1), a pair difference d lies in (-1, 1), where the pair
 loss equals a degree-12 polynomial to about 1e-8. Expanding the powers of d
 binomially, the all-pairs mean and its gradient need only per-class means of
 s^a and of a·s^a·(1 - s)·x. Each objective evaluation is therefore one
-aggregate over the train rows grouped by class (two groups, combined
-map-side), and the pair set of P·N rows is never formed. The parameters (9
-numbers) are optimised on the driver with L-BFGS.
+pass over the train rows: every partition sums its rows' terms per class with
+NumPy (Arrow batches, ``mapInPandas``) and the few partial sums are added on
+the driver, as a tree aggregate would; the pair set of P·N rows is never
+formed. The train rows are persisted for the iterations, and the 9
+parameters are optimised on the driver with L-BFGS.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from dataclasses import dataclass
 from math import comb
 
 import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,27 +58,60 @@ class RankerWeights:
         return cls(tuple(features), terms["intercept"], tuple(terms[f] for f in features))
 
 
+MAX_PARTIALS = 512
+
+
+def _partial_moments(features: list[str], label: str, theta: np.ndarray):
+    """A per-partition function: sums of the moment terms per class, vectorised with NumPy."""
+    theta = np.asarray(theta, dtype=float)
+    powers_of = np.arange(DEGREE + 1)
+    scale = np.arange(1, DEGREE + 1, dtype=float)
+
+    def partials(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)])
+            y = pdf[label].to_numpy(dtype=float)
+            s = 1.0 / (1.0 + np.exp(-(x @ theta)))
+            pw = s[:, None] ** powers_of[None, :]
+            for cls in (0, 1):
+                rows = y == cls
+                if not rows.any():
+                    continue
+                weight = scale[None, :] * pw[rows][:, 1:] * (1.0 - s[rows])[:, None]
+                grads = np.einsum("na,nj->aj", weight, x[rows])
+                n, p, g = acc.get(cls, (0, 0.0, 0.0))
+                acc[cls] = (n + int(rows.sum()), p + pw[rows].sum(axis=0), g + grads)
+        for cls, (n, p, g) in acc.items():
+            yield pd.DataFrame({"y": [cls], "n": [n], "v": [np.concatenate([p, np.ravel(g)]).tolist()]})
+
+    return partials
+
+
 def _class_moments(train: DataFrame, features: list[str], label: str, theta: np.ndarray) -> dict:
-    """Per class: n, E[s^a] (a = 0..DEGREE), E[a·s^a·(1-s)·x_j] with x_0 = 1."""
-    z = F.lit(float(theta[0]))
-    for f, w in zip(features, theta[1:]):
-        z = z + F.lit(float(w)) * F.col(f)
-    s = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.pow(F.col("_s"), float(a))).alias(f"m{a}") for a in range(DEGREE + 1)]
-    for a in range(1, DEGREE + 1):
-        base = F.lit(float(a)) * F.pow(F.col("_s"), float(a)) * (F.lit(1.0) - F.col("_s"))
-        aggs += [F.avg(base * x).alias(f"g{a}_{j}") for j, x in enumerate(xs)]
-    rows = train.select(F.col(label).cast("int").alias("_y"), s.alias("_s"), *[F.col(f) for f in features]).groupBy("_y").agg(*aggs).collect()
-    out = {}
+    """Per class: n, E[s^a] (a = 0..DEGREE), E[a·s^a·(1-s)·x_j] with x_0 = 1.
+
+    Each partition sums its rows' terms with NumPy and returns one small row
+    per class, as a tree aggregate does; at most ``MAX_PARTIALS`` partitions
+    report, so the driver receives a bounded number of partial sums.
+    """
+    rows = train.select(F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features])
+    if rows.rdd.getNumPartitions() > MAX_PARTIALS:
+        rows = rows.coalesce(MAX_PARTIALS)
+    parts = rows.mapInPandas(_partial_moments(features, label, theta), "y INT, n LONG, v ARRAY<DOUBLE>").collect()
     d = len(features) + 1
-    for r in rows:
-        m = np.array([r[f"m{a}"] for a in range(DEGREE + 1)], dtype=float)
+    sums: dict = {}
+    for r in parts:
+        n, v = sums.get(r["y"], (0, 0.0))
+        sums[r["y"]] = (n + r["n"], v + np.asarray(r["v"], dtype=float))
+    out = {}
+    for cls, (n, v) in sums.items():
+        mean = v / n
         g = np.zeros((DEGREE + 1, d))
-        for a in range(1, DEGREE + 1):
-            g[a] = [r[f"g{a}_{j}"] for j in range(d)]
-        out[int(r["_y"])] = (r["n"], m, g)
+        g[1:] = mean[DEGREE + 1:].reshape(DEGREE, d)
+        out[int(cls)] = (n, mean[: DEGREE + 1], g)
     return out
 
 
@@ -151,11 +188,15 @@ def fit_ranker(
 ) -> RankerWeights:
     """Fit the shared scorer by L-BFGS from zero weights; one aggregate per evaluation."""
     theta0 = np.zeros(len(features) + 1)
+    rows = train.select(label, *features).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fg(theta):
-        return pair_objective(_class_moments(train, features, label, theta), theta, l2)
+        return pair_objective(_class_moments(rows, features, label, theta), theta, l2)
 
-    theta, f, g, iterations, converged = _lbfgs(fg, theta0, tol, max_iter)
+    try:
+        theta, f, g, iterations, converged = _lbfgs(fg, theta0, tol, max_iter)
+    finally:
+        rows.unpersist()
     log.info("ranker: objective %.8f, gradient norm %.2e after %d iterations", f, np.linalg.norm(g), iterations)
     if not converged:
         log.warning("ranker stopped at its round limit of %d iterations", max_iter)

@@ -46,7 +46,7 @@ def merge_feed_into_log(log: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     base = dedupe_lines(log).alias("t")
     feed = latest_delivery(accepted).alias("f")
-    joined = base.join(feed, F.col("t.line_id") == F.col("f.line_id"), "full_outer")
+    joined = base.join(feed.hint("merge"), F.col("t.line_id") == F.col("f.line_id"), "full_outer")
     in_feed = F.col("f.line_id").isNotNull()
     cols = []
     for name in LOG_COLUMNS:

@@ -14,20 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapselens.config import Horizon, Roles, SeriesOptions, behaviour_columns, lag_columns
-from lapselens.operators.series import basket_profile, visits_profile
-from lapselens.operators.windows import Bounds, history_window, predict_window, resolve_bounds
+from lapselens.operators.baskets import basket_totals
+from lapselens.operators.series import gap_profile, receipt_profile
+from lapselens.operators.windows import Bounds, resolve_bounds
 
 
-def behaviour_features(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """Customer + 28 behaviour columns; customers with fewer than two visits get no row.
+def behaviour_of(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Customer + 28 behaviour columns from receipt totals.
 
-    Both profiles come out of an aggregate hash-partitioned on the customer,
-    so the inner join between them needs no further shuffle.
+    Both profiles come out of aggregates hash-partitioned on the customer, so
+    the inner join between them needs no further shuffle. Customers with
+    fewer than two visits have no gap and get no row.
     """
-    joined = basket_profile(log, roles, options).join(visits_profile(log, roles, options), roles.customer, "inner")
+    gaps = gap_profile(receipts, roles, options).hint("merge")
+    joined = receipt_profile(receipts, roles, options).join(gaps, roles.customer, "inner")
     return joined.select(roles.customer, *behaviour_columns(options))
 
 
+def behaviour_features(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Customer + 28 behaviour columns of a line-item log."""
+    return behaviour_of(basket_totals(log, roles), roles, options)
+
+
 def complete_cases(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop rows with a null in any of ``columns``."""
     return df.na.drop(how="any", subset=columns)
@@ -40,24 +48,29 @@ def snapshot_features(
     options: SeriesOptions = SeriesOptions(),
     bounds: Bounds | None = None,
     snapshots: tuple[str, ...] = ("history", "predict"),
+    receipts: DataFrame | None = None,
 ) -> DataFrame:
     """Complete behaviour features per window, tagged ``snapshot``.
 
     The history window ends ``months`` before the latest sale; the predict
     window starts ``months`` after the earliest. Each is profiled on its own
-    rows only.
+    rows only. A receipt's total is fixed by its (customer, time, receipt)
+    key, so a window of receipts is exactly the receipts of the window's
+    lines; pass ``receipts`` to reuse one receipt table for several outputs.
     """
     b = resolve_bounds(log, roles, bounds)
+    receipts = receipts if receipts is not None else basket_totals(log, roles)
+    ts = F.col(roles.ts)
     cols = behaviour_columns(options)
     parts = []
     for name in snapshots:
         if name == "history":
-            rows = history_window(log, horizon.months, roles, b)
+            rows = receipts.where(ts <= b.hi_minus(horizon.months))
         elif name == "predict":
-            rows = predict_window(log, horizon.months, roles, b)
+            rows = receipts.where(ts >= b.lo_plus(horizon.months))
         else:
             raise ValueError(f"unknown snapshot {name!r}")
-        feats = complete_cases(behaviour_features(rows, roles, options), cols)
+        feats = complete_cases(behaviour_of(rows, roles, options), cols)
         parts.append(feats.select(F.lit(name).alias("snapshot"), roles.customer, *cols))
     out = parts[0]
     for p in parts[1:]:
@@ -70,6 +83,7 @@ def lagged_features(
     horizon: Horizon = Horizon(),
     roles: Roles = Roles(),
     bounds: Bounds | None = None,
+    receipts: DataFrame | None = None,
 ) -> DataFrame:
     """Recent receipts and spend per (snapshot, customer).
 
@@ -77,19 +91,21 @@ def lagged_features(
     one step, so month ends clamp once). 'predict': ``hi - lag < ts <= hi``.
     ``events_lag{n}`` counts distinct receipts, ``amount_lag{n}`` sums amounts
     (0 when all are null). One scan serves both snapshots; a row in both
-    windows is counted in each.
+    windows is counted in each. Computed from receipt totals (given or derived
+    from ``log``): their sum is the sum of the line amounts.
     """
     b = resolve_bounds(log, roles, bounds)
+    rows = receipts if receipts is not None else basket_totals(log, roles)
     ts = F.col(roles.ts)
     train_from, train_to = b.hi_minus(horizon.lag + horizon.months), b.hi_minus(horizon.months)
     predict_from = b.hi_minus(horizon.lag)
     in_train = (ts > train_from) & (ts <= train_to)
     in_predict = ts > predict_from
     earliest = F.least(train_from, predict_from)
-    tagged = log.where(ts > earliest).select(
+    tagged = rows.where(ts > earliest).select(
         roles.customer,
         roles.basket,
-        roles.amount,
+        "basket",
         F.explode(
             F.array_compact(
                 F.array(F.when(in_train, F.lit("train")), F.when(in_predict, F.lit("predict")))
@@ -99,7 +115,7 @@ def lagged_features(
     events, amount = lag_columns(horizon)
     return tagged.groupBy("snapshot", roles.customer).agg(
         F.count_distinct(roles.basket).alias(events),
-        F.coalesce(F.sum(roles.amount), F.lit(0)).cast("double").alias(amount),
+        F.coalesce(F.sum("basket"), F.lit(0)).cast("double").alias(amount),
     )
 
 

@@ -17,14 +17,14 @@ from lapselens.functions.time import whole_days
 from lapselens.operators.windows import Bounds, label_window, resolve_bounds
 
 
-def _label_aggregates(rows: DataFrame, roles: Roles, bounds: Bounds, churn_days: int) -> DataFrame:
+def _label_aggregates(rows: DataFrame, roles: Roles, bounds: Bounds, churn_days: int, amount: str) -> DataFrame:
     recency = whole_days(F.col("last_purchase"), bounds.hi_col)
     active = F.when(recency < churn_days, F.lit(1)).otherwise(F.lit(0))
     return (
         rows.groupBy(roles.customer)
         .agg(
             F.max(roles.ts).alias("last_purchase"),
-            F.coalesce(F.sum(roles.amount), F.lit(0)).cast("double").alias("clv"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast("double").alias("clv"),
         )
         .select(
             roles.customer,
@@ -47,14 +47,28 @@ def clv_label(log: DataFrame, horizon: Horizon = Horizon(), roles: Roles = Roles
 def churn_label(log: DataFrame, horizon: Horizon = Horizon(), roles: Roles = Roles(), bounds: Bounds | None = None) -> DataFrame:
     """Customer, ``last_purchase``, ``recency_days``, ``active``, ``churned``."""
     b = resolve_bounds(log, roles, bounds)
-    labels = _label_aggregates(label_window(log, horizon.months, roles, b), roles, b, horizon.churn_days)
+    labels = _label_aggregates(label_window(log, horizon.months, roles, b), roles, b, horizon.churn_days, roles.amount)
     return labels.select(roles.customer, "last_purchase", "recency_days", "active", "churned")
 
 
-def customer_labels(log: DataFrame, horizon: Horizon = Horizon(), roles: Roles = Roles(), bounds: Bounds | None = None) -> DataFrame:
-    """Customer, ``active``, ``churned`` and ``clv`` in one aggregate over the label window."""
+def customer_labels(
+    log: DataFrame,
+    horizon: Horizon = Horizon(),
+    roles: Roles = Roles(),
+    bounds: Bounds | None = None,
+    receipts: DataFrame | None = None,
+) -> DataFrame:
+    """Customer, ``active``, ``churned`` and ``clv`` in one aggregate over the label window.
+
+    With ``receipts`` (receipt totals of ``log``) the labels come from them:
+    the latest receipt time is the latest sale, and totals sum to the spend.
+    """
     b = resolve_bounds(log, roles, bounds)
-    labels = _label_aggregates(label_window(log, horizon.months, roles, b), roles, b, horizon.churn_days)
+    if receipts is not None:
+        rows, amount = receipts.where(F.col(roles.ts) > b.hi_minus(horizon.months)), "basket"
+    else:
+        rows, amount = label_window(log, horizon.months, roles, b), roles.amount
+    labels = _label_aggregates(rows, roles, b, horizon.churn_days, amount)
     return labels.select(roles.customer, "active", "churned", "clv")
 
 

@@ -48,7 +48,7 @@ def negatives_below(counts: DataFrame, groups: list[str], score: str, buckets_pe
     offsets = per_bucket.select(*groups, "_bucket", F.coalesce(F.sum("_bneg").over(ordered), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*groups, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_inside", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    return c.join(offsets, [*groups, "_bucket"]).withColumn("_below", F.col("_offset") + F.col("_inside")).drop(
+    return c.join(offsets.hint("merge"), [*groups, "_bucket"]).withColumn("_below", F.col("_offset") + F.col("_inside")).drop(
         "_bucket", "_offset", "_inside"
     )
 
@@ -118,7 +118,7 @@ def pairwise_metrics(df: DataFrame, groups: list[str], label: str = "actual", sc
     )
     loss = pair_loss_column(lambda a: F.col(f"_p{a}"), lambda a: F.col(f"_n{a}"))
     moments = moments.select(*groups, loss.alias("_loss"))
-    joined = accuracy.join(moments, groups)
+    joined = accuracy.join(moments.hint("merge"), groups)
     return joined.select(
         *groups, "pairs", "pair_accuracy", F.when(F.col("pairs") > 0, F.col("_loss")).alias("pair_loss")
     )

@@ -8,6 +8,9 @@ is ordered inside (customer, time slice) partitions, and each slice learns
 from a small per-slice summary how many newer rows follow it and when the
 previous slice ended. Both are exact; the summary has one row per
 (customer, slice), so a hot customer's history is spread over many tasks.
+The summary grows with the data, so it is joined back with a sort-merge
+join (the ordered rows are already partitioned and sorted by customer and
+slice), never broadcast.
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def series_positions(
         slice_cols.append(F.lead("_slice_last").over(later_first).alias("_prev_slice_last"))
     slices = slices.select(*slice_cols)
 
-    out = x.join(slices, [key, bucket], "inner").withColumn("r", F.col("_newer") + F.col("_q"))
+    out = x.join(slices.hint("merge"), [key, bucket], "inner").withColumn("r", F.col("_newer") + F.col("_q"))
     if with_previous:
         out = out.withColumn("prev_ts", F.coalesce(F.col("_prev_in_slice"), F.col("_prev_slice_last")))
     return out.drop(bucket, "_q", "_newer", "_prev_in_slice", "_prev_slice_last")

@@ -5,11 +5,21 @@ the previous visit), ordered by time then receipt. Its profile is fourteen
 numbers: ten distribution statistics that ignore order and four that do not
 (two exponentially weighted means and two trailing moving averages).
 
-Every statistic is a plain aggregate over rows that carry their reverse
-position ``r`` (1 = newest), so one ``groupBy(customer)`` computes all of
-them with map-side partial aggregation. Exact median and mode keep one count
-per distinct value, so a long series costs memory in its distinct values,
-not its length.
+Two aggregates keyed by the customer compute them, and a partition-aligned
+join puts them side by side:
+
+- over the series rows, which carry their reverse position ``r``
+  (1 = newest): mean, deviation, extremes, sum, moments, EWMAs and moving
+  averages, all declarative aggregates combined map-side;
+- over one row per (customer, distinct value) with its count: the exact
+  median (a frequency-weighted percentile), the mode (highest count, then
+  smallest value) and the number of distinct values. Memory follows the
+  distinct values, not the length of the series, so a house account with a
+  huge history costs no more than its distinct totals.
+
+Every feature job starts from receipt totals (one scan of the line items and
+one shuffle of receipt-level rows); visits, windows, recent activity and
+labels are all derived from that table.
 """
 
 from __future__ import annotations
@@ -21,33 +31,39 @@ from lapselens.config import STATS, Roles, SeriesOptions, profile_names, smoothi
 from lapselens.operators.baskets import basket_totals, distinct_visits, visit_gap_series
 from lapselens.operators.ordering import series_positions
 
+MOMENT_STATS = ("mean", "std", "min", "max", "sum", "skew", "kurtosis")
+COUNT_STATS = ("median", "mode", "unique")
 
-def distribution_aggs(value: str, suffix: str) -> list[Column]:
-    """The ten order-free statistics of ``value`` as aggregate columns.
 
-    ``sum`` and ``mean`` come from the exact sum; ``std`` is the sample
-    deviation (null for one value); skew and kurtosis use population moments
-    and are 0 and -3 for a constant series; ``mode`` takes the smallest of
-    tied values.
-    """
+def moment_aggs(value: str, suffix: str) -> list[Column]:
+    """Mean (from the exact sum), sample deviation (null for one value), min,
+    max, sum, and population skew and kurtosis (0 and -3 for a constant series)."""
     v = F.col(value)
     d = v.cast("double")
     constant = F.min(v) == F.max(v)
     exact_sum = F.sum(v)
     return [
         (exact_sum.cast("double") / F.count(v)).alias(f"mean_{suffix}"),
-        F.median(d).alias(f"median_{suffix}"),
         F.stddev_samp(d).alias(f"std_{suffix}"),
         F.min(v).cast("double").alias(f"min_{suffix}"),
         F.max(v).cast("double").alias(f"max_{suffix}"),
         exact_sum.cast("double").alias(f"sum_{suffix}"),
         F.when(constant, F.lit(0.0)).otherwise(F.skewness(d)).alias(f"skew_{suffix}"),
         F.when(constant, F.lit(-3.0)).otherwise(F.kurtosis(d)).alias(f"kurtosis_{suffix}"),
-        F.mode(v, deterministic=True).cast("double").alias(f"mode_{suffix}"),
-        F.count_distinct(v).alias(f"unique_{suffix}"),
     ]
 
 
+def count_stats(rows: DataFrame, key: str, value: str, suffix: str) -> DataFrame:
+    """Exact median, smallest mode and distinct count from per-value counts."""
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    v = F.col(value)
+    return counts.groupBy(key).agg(
+        F.percentile(v.cast("double"), F.lit(0.5), F.col("_n")).alias(f"median_{suffix}"),
+        F.max_by(v, F.struct(F.col("_n"), -v)).cast("double").alias(f"mode_{suffix}"),
+        F.count(F.lit(1)).alias(f"unique_{suffix}"),
+    )
+
+
 def smoothing_aggs(
     value: str, suffix: str, options: SeriesOptions = SeriesOptions(), kinds: tuple[str, ...] = ("ewma", "ma")
 ) -> list[Column]:
@@ -73,31 +89,49 @@ def smoothing_aggs(
     return out
 
 
-def _positioned_baskets(log: DataFrame, roles: Roles, options: SeriesOptions) -> DataFrame:
-    totals = basket_totals(log, roles)
-    return series_positions(totals, roles.customer, roles.ts, roles.basket, options.bucket_minutes)
+def positioned_receipts(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Receipt totals with ``r``, their reverse position in the customer's series."""
+    return series_positions(receipts, roles.customer, roles.ts, roles.basket, options.bucket_minutes)
 
 
-def _positioned_gaps(log: DataFrame, roles: Roles, options: SeriesOptions) -> DataFrame:
-    visits = distinct_visits(log, roles, options.basket_scope)
+def positioned_gaps(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Visit gaps (whole days) with ``r``; the first visit of each customer gives none."""
+    visits = distinct_visits(receipts, roles, options.basket_scope)
     gaps = visit_gap_series(visits, roles, options.bucket_minutes)
     return gaps.where(F.col("previous_visit").isNotNull())
 
 
+def _profile(rows: DataFrame, key: str, value: str, suffix: str, options: SeriesOptions, smoothing: bool = True) -> DataFrame:
+    first = rows.groupBy(key).agg(*moment_aggs(value, suffix), *(smoothing_aggs(value, suffix, options) if smoothing else []))
+    joined = first.join(count_stats(rows, key, value, suffix).hint("merge"), key, "inner")
+    names = profile_names(options) if smoothing else list(STATS)
+    return joined.select(key, *[f"{n}_{suffix}" for n in names])
+
+
+def receipt_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Customer + 14 statistics of the receipt-total series (suffix ``_basket``)."""
+    return _profile(positioned_receipts(receipts, roles, options), roles.customer, "basket", "basket", options)
+
+
+def gap_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """Customer + 14 statistics of the visit-gap series (suffix ``_visits``)."""
+    return _profile(positioned_gaps(receipts, roles, options), roles.customer, "visits", "visits", options)
+
+
 def distribution_stats(log: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The ten distribution statistics of each customer's receipt totals."""
-    return basket_totals(log, roles).groupBy(roles.customer).agg(*distribution_aggs("basket", "basket"))
+    return _profile(basket_totals(log, roles), roles.customer, "basket", "basket", SeriesOptions(), smoothing=False)
 
 
 def moving_average(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Mean of each customer's newest 3 and 5 receipt totals (null if fewer)."""
-    pos = _positioned_baskets(log, roles, options)
+    pos = positioned_receipts(basket_totals(log, roles), roles, options)
     return pos.groupBy(roles.customer).agg(*smoothing_aggs("basket", "basket", options, kinds=("ma",)))
 
 
 def ewma(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Adjusted EWMA of each customer's receipt totals at the newest receipt."""
-    pos = _positioned_baskets(log, roles, options)
+    pos = positioned_receipts(basket_totals(log, roles), roles, options)
     return pos.groupBy(roles.customer).agg(*smoothing_aggs("basket", "basket", options, kinds=("ewma",)))
 
 
@@ -112,45 +146,24 @@ def latest_value(log: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
 
 
-def profile_aggs(value: str, suffix: str, options: SeriesOptions) -> list[Column]:
-    return distribution_aggs(value, suffix) + smoothing_aggs(value, suffix, options)
-
-
 def basket_profile(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """Customer + 14 statistics of the receipt-total series (suffix ``_basket``)."""
-    return _positioned_baskets(log, roles, options).groupBy(roles.customer).agg(
-        *profile_aggs("basket", "basket", options)
-    )
+    """Receipt-total profile of each customer of a line-item log."""
+    return receipt_profile(basket_totals(log, roles), roles, options)
 
 
 def visits_profile(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """Customer + 14 statistics of the visit-gap series (suffix ``_visits``)."""
-    return _positioned_gaps(log, roles, options).groupBy(roles.customer).agg(
-        *profile_aggs("visits", "visits", options)
-    )
+    """Visit-gap profile of each customer of a line-item log."""
+    return gap_profile(basket_totals(log, roles), roles, options)
 
 
 def series_profile(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Long form: one row per (customer, series) with the fourteen ``stat_v`` columns."""
     names = profile_names(options)
-    b = basket_profile(log, roles, options).select(
+    receipts = basket_totals(log, roles)
+    b = receipt_profile(receipts, roles, options).select(
         roles.customer, F.lit("basket").alias("series"), *[F.col(f"{n}_basket").alias(f"{n}_v") for n in names]
     )
-    v = visits_profile(log, roles, options).select(
+    v = gap_profile(receipts, roles, options).select(
         roles.customer, F.lit("visits").alias("series"), *[F.col(f"{n}_visits").alias(f"{n}_v") for n in names]
     )
     return b.unionByName(v)
-
-
-__all__ = [
-    "STATS",
-    "basket_profile",
-    "distribution_aggs",
-    "distribution_stats",
-    "ewma",
-    "latest_value",
-    "moving_average",
-    "series_profile",
-    "smoothing_aggs",
-    "visits_profile",
-]

@@ -244,7 +244,7 @@ class ModelRun:
         p = logistic.churn_probability(self.pointwise_model(), churn, [self.key])
         r = churn.select(self.key, self.ranker_weights().score().alias("rank_score"))
         c = boosting.predict(self.clv_model(), clv, [self.key], "clv_prediction", "regressor")
-        return p.join(r, self.key).join(c, self.key).select(self.key, "churn_probability", "rank_score", "clv_prediction")
+        return p.join(r.hint("merge"), self.key).join(c.hint("merge"), self.key).select(self.key, "churn_probability", "rank_score", "clv_prediction")
 
     # Orchestration
 

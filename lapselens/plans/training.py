@@ -10,10 +10,12 @@ Inner joins keep customers present everywhere (the default). Left joins keep
 every feature customer, counting missing recent activity as zero and a
 missing label as lapsed with no spend.
 
-Plan shape: each input is a filtered scan of the role columns; the basket
-and visit aggregates shuffle on their keys, the series are ordered within
-(customer, time slice), and every customer-level table is hash-partitioned on
-the customer, so the final joins are partition-aligned.
+Plan shape: the line items are scanned once (the four role columns) and
+aggregated map-side into receipt totals, the only shuffle of line-level
+data; every window, visit, series, recent-activity and label aggregate is
+derived from that one receipt table, whose exchange Spark reuses. Series are
+ordered within (customer, time slice), and every customer-level table is
+hash-partitioned on the customer, so the final joins are partition-aligned.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapselens.config import Horizon, Roles, SeriesOptions, behaviour_columns, lag_columns
+from lapselens.operators.baskets import basket_totals
 from lapselens.operators.features import lagged_features, snapshot_features
 from lapselens.operators.joins import join_fill_zero
 from lapselens.operators.labels import customer_labels
@@ -40,9 +43,10 @@ def training_set(
 ) -> DataFrame:
     """Customer, 28 behaviour features, the two lag features and the labels."""
     b = resolve_bounds(log, roles, bounds)
-    history = snapshot_features(log, horizon, roles, options, b, snapshots=("history",)).drop("snapshot")
-    lags = lagged_features(log, horizon, roles, b).where(F.col("snapshot") == "train").drop("snapshot")
-    labels = customer_labels(log, horizon, roles, b)
+    receipts = basket_totals(log, roles)
+    history = snapshot_features(log, horizon, roles, options, b, ("history",), receipts).drop("snapshot")
+    lags = lagged_features(log, horizon, roles, b, receipts).where(F.col("snapshot") == "train").drop("snapshot")
+    labels = customer_labels(log, horizon, roles, b, receipts)
     with_lags = join_fill_zero(history, lags, roles.customer, how)
     label_fill = {"active": 0, "churned": 1, "clv": 0.0}
     full = join_fill_zero(with_lags, labels, roles.customer, how, fill=label_fill)
@@ -59,7 +63,8 @@ def prediction_set(
 ) -> DataFrame:
     """Customer, 28 behaviour features of the predict window and the two lag features."""
     b = resolve_bounds(log, roles, bounds)
-    current = snapshot_features(log, horizon, roles, options, b, snapshots=("predict",)).drop("snapshot")
-    lags = lagged_features(log, horizon, roles, b).where(F.col("snapshot") == "predict").drop("snapshot")
+    receipts = basket_totals(log, roles)
+    current = snapshot_features(log, horizon, roles, options, b, ("predict",), receipts).drop("snapshot")
+    lags = lagged_features(log, horizon, roles, b, receipts).where(F.col("snapshot") == "predict").drop("snapshot")
     full = join_fill_zero(current, lags, roles.customer, how)
     return full.select(roles.customer, *behaviour_columns(options), *lag_columns(horizon))

@@ -119,7 +119,7 @@ def orders_log(orders: DataFrame, lineitem: DataFrame, roles: Roles = Roles()) -
         F.col("l_orderkey").alias(roles.basket),
         (price * (F.lit(1) - discount)).alias(roles.amount),
     )
-    joined = o.join(li, roles.basket, "inner")
+    joined = o.join(li.hint("merge"), roles.basket, "inner")
     return bind_log(joined.select(*roles.all), roles)
 
 

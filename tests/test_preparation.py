@@ -96,3 +96,14 @@ def test_correlations(spark, matrix):
     assert top == [("a", "b"), ("a", "c"), ("b", "c")]
     const = matrix.withColumn("d", F.lit(1))
     assert {r["abs_corr"] for r in correlation_pairs(const, COLS).where("col_b = 'd'").collect()} == {None}
+
+
+def test_correlations_with_holes_use_pairwise_rows(spark, matrix):
+    holes = matrix.withColumn("c", F.when(F.col("id") == 3, F.lit(None)).otherwise(F.col("c")))
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_pairs(holes, COLS).collect()}
+    a = np.array([1, 2, 4, 5.0])
+    c = np.array([5, 3, 1, 2.0])
+    assert got[("a", "c")] == pytest.approx(np.corrcoef(a, c)[0, 1], abs=1e-12)
+    assert got[("a", "b")] == pytest.approx(1.0)
+    full = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_pairs(matrix, COLS).collect()}
+    assert full[("a", "c")] == pytest.approx(-0.8)
