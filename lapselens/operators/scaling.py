@@ -1,15 +1,19 @@
 """Z-scores and principal components fitted on the train split.
 
-Fitting reads only the train rows and brings back model-sized numbers (a
-mean and a deviation per feature; a k × d matrix of axes); applying them is
-a projection of literal coefficients that runs inside whole-stage code
+Fitting reads only the train rows, in one distributed pass that returns the
+column means, extremes and centred scatter matrix (``functions.moments``);
+everything else is model-sized arithmetic on the driver. Applying the fit is
+a projection with literal coefficients that runs inside whole-stage code
 generation. Rows of other splits never influence the fitted values.
 
-- standardize: (x - mean) / population deviation, a deviation of 0 counting
-  as 1.
-- PCA: eigenvectors of the sample covariance of the standardized train rows
-  (Spark ML's PCA), each signed so its largest-magnitude loading is
-  positive; a row's components are its centred values projected on them.
+- standardize: (x - mean) / population deviation; a constant column (its
+  minimum equals its maximum) has deviation 1.
+- PCA: eigenvectors of the sample covariance of the standardized train rows,
+  in decreasing eigenvalue, each signed so its largest-magnitude loading is
+  positive (the first such column on an exact tie). The covariance of the
+  z-scores is the raw scatter divided by the deviations, so the scaler and
+  the axes come out of the same pass. Components are the centred z-scores
+  projected on the axes; the train mean of a z-score is 0.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapselens.functions.moments import Scatter, scatter
+
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -30,17 +35,16 @@ class Standardizer:
     deviations: tuple[float, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: list[str]) -> "Standardizer":
-        aggs = []
-        for c in columns:
-            x = F.col(c).cast("double")
-            aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
-        row = train.agg(F.count(F.lit(1)).alias("_n"), *aggs).first()
-        if row["_n"] == 0:
+    def from_scatter(cls, columns: list[str], sc: Scatter) -> "Standardizer":
+        if sc.n == 0:
             raise ValueError("no train rows to fit the standardizer on")
-        means = tuple(float(row[f"m_{c}"]) for c in columns)
-        devs = tuple(float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c in columns)
-        return cls(tuple(columns), means, devs)
+        dev = np.sqrt(np.maximum(sc.population_variance, 0.0))
+        dev = np.where(sc.constant | (dev == 0), 1.0, dev)
+        return cls(tuple(columns), tuple(float(m) for m in sc.mean), tuple(float(s) for s in dev))
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: list[str]) -> "Standardizer":
+        return cls.from_scatter(columns, scatter(train, columns))
 
     def expressions(self) -> list[Column]:
         return [
@@ -62,32 +66,32 @@ class PrincipalAxes:
     n_rows: int
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: list[str], k: int) -> "PrincipalAxes":
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for c in columns:
-            aggs += [F.avg(F.col(c)).alias(f"m_{c}"), F.var_samp(F.col(c)).alias(f"v_{c}")]
-        row = train.agg(*aggs).first()
-        n = row["_n"]
-        if n < k:
-            raise ValueError(f"{n} train rows cannot give {k} principal components (need at least {k})")
+    def from_scatter(cls, columns: list[str], sc: Scatter, k: int) -> "PrincipalAxes":
+        n = sc.n
         if k > len(columns):
             raise ValueError(f"{k} components requested from {len(columns)} columns")
-        center = tuple(float(row[f"m_{c}"]) for c in columns)
-        total_variance = sum(float(row[f"v_{c}"] or 0.0) for c in columns)
-        vec = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(train.select(*columns))
-        model = PCA(k=k, inputCol="_features", outputCol="_pcs").fit(vec)
-        pc = model.pc.toArray()  # d × k, one axis per column
-        shares = [float(v) for v in model.explainedVariance.toArray()]
-        axes = []
-        for j in range(k):
-            axis = pc[:, j]
-            best = np.abs(axis).max()
-            lead = int(np.flatnonzero(np.isclose(np.abs(axis), best, rtol=0, atol=1e-12))[0])
+        if n < k or n < 2:
+            raise ValueError(f"{n} train rows cannot give {k} principal components (need at least {max(k, 2)})")
+        values, vectors = np.linalg.eigh(sc.sample_covariance)
+        values = np.maximum(values, 0.0)
+        order = np.argsort(-values, kind="stable")
+        total = float(values.sum())
+        axes, shares, singular = [], [], []
+        for j in order[:k]:
+            axis = vectors[:, j]
+            size = np.abs(axis)
+            lead = int(np.flatnonzero(np.isclose(size, size.max(), rtol=0, atol=1e-12))[0])
             if axis[lead] < 0:
                 axis = -axis
             axes.append(tuple(float(v) for v in axis))
-        singular = tuple(math.sqrt(max((n - 1) * s * total_variance, 0.0)) for s in shares)
-        return cls(tuple(columns), center, tuple(axes), tuple(shares), singular, n)
+            shares.append(float(values[j] / total) if total > 0 else 0.0)
+            singular.append(math.sqrt((n - 1) * float(values[j])))
+        return cls(tuple(columns), tuple(float(m) for m in sc.mean), tuple(axes), tuple(shares), tuple(singular), n)
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: list[str], k: int) -> "PrincipalAxes":
+        """Axes of ``train`` as given (already standardized, if wanted)."""
+        return cls.from_scatter(columns, scatter(train, columns), k)
 
     def expressions(self, prefix: str = "pc_") -> list[Column]:
         out = []
@@ -110,3 +114,20 @@ class PrincipalAxes:
         return spark.createDataFrame(
             rows, "component INT, variance_share DOUBLE, cumulative_share DOUBLE, singular_value DOUBLE"
         )
+
+
+def scaler_and_axes(columns: list[str], sc: Scatter, k: int | None, standardize: bool = True) -> tuple[Standardizer | None, PrincipalAxes | None]:
+    """Standardizer and principal axes (of the standardized rows) from one scatter summary."""
+    scaler = Standardizer.from_scatter(columns, sc) if standardize else None
+    if not k:
+        return scaler, None
+    if scaler is None:
+        return None, PrincipalAxes.from_scatter(columns, sc, k)
+    dev = np.asarray(scaler.deviations)
+    z = Scatter(sc.n, np.zeros(len(columns)), sc.m2 / np.outer(dev, dev), sc.low, sc.high)
+    return scaler, PrincipalAxes.from_scatter(columns, z, k)
+
+
+def fit_scaler_and_axes(train: DataFrame, columns: list[str], k: int | None) -> tuple[Standardizer, PrincipalAxes | None]:
+    """Standardizer and principal axes of the standardized rows, from one pass over ``train``."""
+    return scaler_and_axes(columns, scatter(train, columns), k)

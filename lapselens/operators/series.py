@@ -17,9 +17,9 @@ join puts them side by side:
   distinct values, not the length of the series, so a house account with a
   huge history costs no more than its distinct totals.
 
-Every feature job starts from receipt totals (one scan of the line items and
-one shuffle of receipt-level rows); visits, windows, recent activity and
-labels are all derived from that table.
+Every feature job starts from receipt totals (a map-side aggregate of the
+line items, so only receipt-level rows are shuffled); visits, windows,
+recent activity and labels are all derived from receipt totals.
 """
 
 from __future__ import annotations

@@ -15,7 +15,6 @@ from lapselens.models import boosting, logistic
 from lapselens.models.ranker import fit_ranker
 from lapselens.operators.correlation import correlation_pairs as pair_correlations
 from lapselens.operators.correlation import top_correlations as strongest_pairs
-from lapselens.operators.scaling import PrincipalAxes
 from lapselens.operators.splits import random_split as seeded_split
 from lapselens.operators.splits import stratified_split as class_split
 from lapselens.plans.jobs import DEFAULT, job_store, txn_log
@@ -59,10 +58,9 @@ def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _churn_axes(run: ModelRun):
-    rows = run.split_rows("churn")
-    z = run.fit_scaler(rows).transform(rows, [run.key, "split"])
-    axes = PrincipalAxes.fit(z.where(F.col("split") == "train"), run.features, run.settings.n_components)
-    return z, axes
+    rows = run.stored_split_rows("churn")
+    scaler, axes = run.fit_axes(rows)
+    return scaler.transform(rows, [run.key, "split"]), axes
 
 
 def pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:

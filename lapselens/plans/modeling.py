@@ -34,7 +34,8 @@ from lapselens.config import Horizon, ModelSettings, Roles, SeriesOptions, featu
 from lapselens.models import boosting, logistic
 from lapselens.models.ranker import RankerWeights, fit_ranker
 from lapselens.operators import metrics
-from lapselens.operators.scaling import PrincipalAxes, Standardizer
+from lapselens.functions.moments import Scatter, scatter
+from lapselens.operators.scaling import PrincipalAxes, Standardizer, fit_scaler_and_axes, scaler_and_axes
 from lapselens.operators.splits import random_split, stratified_split
 from lapselens.operators.windows import Bounds
 from lapselens.plans.training import prediction_set, training_set
@@ -114,22 +115,35 @@ class ModelRun:
     def fit_scaler(self, rows: DataFrame) -> Standardizer:
         return Standardizer.fit(rows.where(F.col("split") == "train"), self.features)
 
-    def target_matrix(self, target: str) -> tuple[DataFrame, Standardizer, PrincipalAxes | None]:
-        rows = self.split_rows(target)
+    def fit_axes(self, rows: DataFrame) -> tuple[Standardizer, PrincipalAxes | None]:
+        return fit_scaler_and_axes(rows.where(F.col("split") == "train"), self.features, self.settings.n_components)
+
+    def stored_split_rows(self, target: str) -> DataFrame:
+        """Split rows of one target, written once so the fits and projections read them back.
+
+        The seeded split ranks rows with windows and joins; storing its result
+        cuts that lineage instead of recomputing it for every fit and write.
+        """
+        name = f"split_rows_{target}"
+        self.store.write(name, self.split_rows(target))
+        return self.store.read(name)
+
+    def target_matrix(self, target: str) -> tuple[DataFrame, Standardizer | None, PrincipalAxes | None]:
+        rows = self.stored_split_rows(target)
         train = rows.where(F.col("split") == "train")
-        classes = train.select("label").distinct().count() if target == "churn" else 2
-        if classes < 2:
+        d = len(self.features)
+        sc = scatter(train, [*self.features, "label"])
+        if target == "churn" and sc.low[d] == sc.high[d]:
             raise ValueError("the churn train split holds one class only; a churn model needs both")
+        features_sc = Scatter(sc.n, sc.mean[:d], sc.m2[:d, :d], sc.low[:d], sc.high[:d])
+        scaler, axes = scaler_and_axes(self.features, features_sc, self.settings.n_components, self.settings.standardize)
         predict = self.prediction_rows().select(
             self.key, F.lit("predict").alias("split"), F.lit(None).cast("double").alias("label"), *self.features
         )
         everything = rows.unionByName(predict)
         keep = [self.key, "split", "label"]
-        scaler = self.fit_scaler(rows) if self.settings.standardize else None
         z = scaler.transform(everything, keep) if scaler else everything.select(*keep, *self.features)
-        axes = None
-        if self.settings.n_components:
-            axes = PrincipalAxes.fit(z.where(F.col("split") == "train"), self.features, self.settings.n_components)
+        if axes is not None:
             z = axes.transform(z, keep)
         return z.select(self.key, F.lit(target).alias("target"), "split", "label", *self.pcs), scaler, axes
 
