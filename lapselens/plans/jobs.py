@@ -52,10 +52,31 @@ def orders_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_log(orders, lineitem)
 
 
+# Layout version of stored outputs; a change starts new stores instead of resuming old ones.
+STORE_FORMAT = "3"
+
+
+def input_signature(spark: SparkSession, tables_dir: str) -> str:
+    """Folder, sizes and modification times of the input tables that exist.
+
+    New or replaced input data gives a new signature, so stored stages of a
+    model run are only resumed for the very inputs that produced them.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [tables_dir.rstrip("/"), STORE_FORMAT]
+    for name in ("txn_lines", "feed_rows", "scored_customers"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def job_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
-    """A store in the shared working folder, separate per input folder and purpose."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return TableStore(spark, f"{workspace(spark)}/lapselens/{purpose}-{tag}")
+    """A store in the shared working folder, separate per input data and purpose."""
+    return TableStore(spark, f"{workspace(spark)}/lapselens/{purpose}-{input_signature(spark, tables_dir)}")
 
 
 # Loading and windows

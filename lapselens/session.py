@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: naive timestamps stay wall-clock times, AQE
-# re-plans shuffles and splits skewed join partitions at run time.
+# re-plans shuffles and splits skewed join partitions at run time, and
+# streaming state lives in RocksDB (on local disk, checkpointed as changelogs)
+# rather than in executor memory.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
