@@ -101,16 +101,27 @@ def positioned_gaps(receipts: DataFrame, roles: Roles = Roles(), options: Series
     return gaps.where(F.col("previous_visit").isNotNull())
 
 
-def _profile(rows: DataFrame, key: str, value: str, suffix: str, options: SeriesOptions, smoothing: bool = True) -> DataFrame:
+def _profile(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    suffix: str,
+    options: SeriesOptions,
+    smoothing: bool = True,
+    plain: DataFrame | None = None,
+) -> DataFrame:
+    """Profile of ``rows``; ``plain`` holds the same values without positions, when at hand."""
     first = rows.groupBy(key).agg(*moment_aggs(value, suffix), *(smoothing_aggs(value, suffix, options) if smoothing else []))
-    joined = first.join(count_stats(rows, key, value, suffix).hint("merge"), key, "inner")
+    counted = count_stats(plain if plain is not None else rows, key, value, suffix)
+    joined = first.join(counted.hint("merge"), key, "inner")
     names = profile_names(options) if smoothing else list(STATS)
     return joined.select(key, *[f"{n}_{suffix}" for n in names])
 
 
 def receipt_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Customer + 14 statistics of the receipt-total series (suffix ``_basket``)."""
-    return _profile(positioned_receipts(receipts, roles, options), roles.customer, "basket", "basket", options)
+    positioned = positioned_receipts(receipts, roles, options)
+    return _profile(positioned, roles.customer, "basket", "basket", options, plain=receipts)
 
 
 def gap_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
