@@ -14,7 +14,8 @@ def _plan(capsys, df) -> str:
 
 def test_training_set_plan(spark, data_dir, capsys):
     plan = _plan(capsys, jobs.training_set(spark, f"{data_dir}/sf0.001"))
-    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+    # nothing in the flagship plan is broadcast: every table in it grows with the data
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastHashJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, banned
     scans = re.findall(r"Scan parquet.*?ReadSchema: struct<([^>]*)>", plan, re.S)
     assert scans, plan[:2000]
