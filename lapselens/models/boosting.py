@@ -114,7 +114,7 @@ def fit_early_stopped(
     val_curve = loss_curve(full, validation, kind)
     best = best_round(val_curve, settings.patience)
     for i, v in enumerate(val_curve, start=1):
-        log.debug("round %d validation loss %.6f", i, v)
+        log.info("round %d validation loss %.6f", i, v)
     log.info("boosting: best round %d of %d (validation loss %.6f)", best, len(val_curve), val_curve[best - 1])
     model = full if best == len(val_curve) else _fit(kind, train, features, label, replace(settings, max_iter=best))
     return BoostedFit(model, best, tuple(train_curve), tuple(val_curve))

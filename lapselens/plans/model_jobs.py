@@ -8,11 +8,14 @@ writes a new version of its own output.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselens.models import boosting, logistic
 from lapselens.models.ranker import fit_ranker
+from lapselens.operators import metrics
 from lapselens.operators.correlation import correlation_pairs as pair_correlations
 from lapselens.operators.correlation import top_correlations as strongest_pairs
 from lapselens.operators.splits import random_split as seeded_split
@@ -20,6 +23,8 @@ from lapselens.operators.splits import stratified_split as class_split
 from lapselens.plans.jobs import DEFAULT, job_store, txn_log
 from lapselens.plans.modeling import ModelRun
 
+log = logging.getLogger(__name__)
+
 
 def model_run(spark: SparkSession, tables_dir: str) -> ModelRun:
     store = job_store(spark, tables_dir, "model-run")
@@ -102,9 +107,13 @@ def churn_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_ranker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the pairwise scorer; train and validation pair loss and accuracy are logged."""
     run = _with_matrices(spark, tables_dir)
     m = run.matrix("churn")
     weights = fit_ranker(m.where(F.col("split") == "train"), run.pcs, "label")
+    scored = m.where(F.col("split").isin("train", "validation")).select("split", "label", weights.score().alias("score"))
+    for r in metrics.pairwise_metrics(scored, ["split"], "label", "score").collect():
+        log.info("ranker %s: pair loss %s, pair accuracy %s over %s pairs", r["split"], r["pair_loss"], r["pair_accuracy"], r["pairs"])
     return weights.table(spark)
 
 

@@ -143,3 +143,23 @@ def test_history_features_ignore_label_window_amounts(spark):
         for k in b:
             if k != "clv":
                 assert a[k] == pytest.approx(b[k], rel=1e-12, abs=1e-12), k
+
+
+def test_csv_log_with_header(spark, scratch):
+    from pyspark.sql import types as T
+
+    from lapselens.sources.transactions import read_transactions
+
+    path = f"{scratch}/log.csv"
+    golden_log(spark).coalesce(1).write.option("header", "true").csv(path)
+    schema = T.StructType(
+        [
+            T.StructField("customer_no", T.LongType()),
+            T.StructField("basket_id", T.LongType()),
+            T.StructField("transaction_date", T.TimestampNTZType()),
+            T.StructField("item_net_amount", T.DecimalType(18, 2)),
+        ]
+    )
+    log = read_transactions(spark, path, schema=schema, fmt="csv")
+    assert log.count() == len(GOLDEN_ROWS)
+    assert sorted(r["customer_no"] for r in training_set(log, H).collect()) == [1, 2]
