@@ -9,7 +9,7 @@ import pytest
 from compare import compare_frames, duckdb_result
 from lapselens.plans import jobs, stream_jobs
 from lapselens.plans import model_jobs
-from lapselens.plans.reference_sql import QUERY_SQL
+from lapselens.plans.statements import QUERY_SQL
 
 JOBS = {
     "read_transactions": jobs.read_transactions_job,
