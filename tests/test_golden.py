@@ -163,3 +163,15 @@ def test_csv_log_with_header(spark, scratch):
     log = read_transactions(spark, path, schema=schema, fmt="csv")
     assert log.count() == len(GOLDEN_ROWS)
     assert sorted(r["customer_no"] for r in training_set(log, H).collect()) == [1, 2]
+
+
+def test_join_helpers(spark):
+    from lapselens.operators.joins import join_fill_zero, merge_features
+
+    a = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "k long, x double")
+    b = spark.createDataFrame([(1, 10), (3, 30)], "k long, y long")
+    c = spark.createDataFrame([(3, "c"), (1, "a")], "k long, z string")
+    assert sorted(tuple(r) for r in merge_features([a, b, c], "k").collect()) == [(1, 1.0, 10, "a"), (3, 3.0, 30, "c")]
+    left = {r["k"]: r["y"] for r in join_fill_zero(a, b, "k", "left").collect()}
+    assert left == {1: 10, 2: 0, 3: 30}
+    assert sorted(r["k"] for r in join_fill_zero(a, b, "k").collect()) == [1, 3]
