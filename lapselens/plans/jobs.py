@@ -232,9 +232,17 @@ def orders_prediction_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted feed rows; the rejects are written to the quarantine table as a side output."""
-    accepted, rejected = feed_rules.split_feed(feed_rows(spark, tables_dir))
-    job_store(spark, tables_dir, "feed").write("quarantine", rejected)
+    """Accepted feed rows.
+
+    As side outputs, the rejects (with their reason) are written to the
+    quarantine table and the accepted and rejected counts per delivered file
+    to the file summary table.
+    """
+    rows = feed_rows(spark, tables_dir)
+    accepted, rejected = feed_rules.split_feed(rows)
+    store = job_store(spark, tables_dir, "feed")
+    store.write("quarantine", rejected)
+    store.write("file_summary", feed_rules.feed_file_summary(rows))
     return accepted
 
 
