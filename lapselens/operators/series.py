@@ -31,10 +31,6 @@ from lapselens.config import STATS, Roles, SeriesOptions, profile_names, smoothi
 from lapselens.operators.baskets import basket_totals, distinct_visits, visit_gap_series
 from lapselens.operators.ordering import series_positions
 
-MOMENT_STATS = ("mean", "std", "min", "max", "sum", "skew", "kurtosis")
-COUNT_STATS = ("median", "mode", "unique")
-
-
 def moment_aggs(value: str, suffix: str) -> list[Column]:
     """Mean (from the exact sum), sample deviation (null for one value), min,
     max, sum, and population skew and kurtosis (0 and -3 for a constant series)."""
