@@ -8,7 +8,8 @@ first unfinished one. A failure names its stage.
 
 Stages:
 
-1. ``features``: training and prediction tables, written once.
+1. ``features``: receipt totals (the one pass over the line items), then the
+   training and prediction tables built from them.
 2. ``matrices``: per target ('churn' labelled by ``churned``, 'clv' by
    ``clv``) every training customer gets a split (stratified for churn,
    random for CLV) and every prediction customer the split 'predict'; the 30
@@ -36,6 +37,7 @@ from lapselens.models.ranker import RankerWeights, fit_ranker
 from lapselens.operators import metrics
 from lapselens.functions.moments import Scatter, scatter
 from lapselens.operators.scaling import PrincipalAxes, Standardizer, fit_scaler_and_axes, scaler_and_axes
+from lapselens.operators.baskets import basket_totals
 from lapselens.operators.splits import random_split, stratified_split
 from lapselens.operators.windows import Bounds
 from lapselens.plans.training import prediction_set, training_set
@@ -82,10 +84,18 @@ class ModelRun:
     # Stage 1
 
     def build_features(self) -> None:
+        """Receipt totals once, then the training and prediction tables from them.
+
+        The line items are read and shuffled once, into the stored receipt
+        table; both tables and all their windows read that table instead of
+        rescanning the line items.
+        """
         log_df = self.load_log()
         bounds = Bounds.of(log_df, self.roles)
-        ts = training_set(log_df, self.horizon, self.roles, self.options, bounds=bounds)
-        ps = prediction_set(log_df, self.horizon, self.roles, self.options, bounds=bounds)
+        self.store.write("receipts", basket_totals(log_df, self.roles))
+        receipts = self.store.read("receipts")
+        ts = training_set(log_df, self.horizon, self.roles, self.options, bounds=bounds, receipts=receipts)
+        ps = prediction_set(log_df, self.horizon, self.roles, self.options, bounds=bounds, receipts=receipts)
         self.store.write("training_set", ts)
         self.store.write("prediction_set", ps)
         if self.store.read("training_set").limit(1).count() == 0:

@@ -42,10 +42,15 @@ def training_set(
     options: SeriesOptions = SeriesOptions(),
     how: str = "inner",
     bounds: Bounds | None = None,
+    receipts: DataFrame | None = None,
 ) -> DataFrame:
-    """Customer, 28 behaviour features, the two lag features and the labels."""
+    """Customer, 28 behaviour features, the two lag features and the labels.
+
+    ``receipts`` may hold the receipt totals of ``log`` already (for example
+    a stored copy shared by several tables); otherwise they are derived here.
+    """
     b = resolve_bounds(log, roles, bounds)
-    receipts = basket_totals(log, roles)
+    receipts = receipts if receipts is not None else basket_totals(log, roles)
     history = snapshot_features(log, horizon, roles, options, b, ("history",), receipts).drop("snapshot")
     lags = lagged_features(log, horizon, roles, b, receipts).where(F.col("snapshot") == "train").drop("snapshot")
     labels = customer_labels(log, horizon, roles, b, receipts)
@@ -62,10 +67,11 @@ def prediction_set(
     options: SeriesOptions = SeriesOptions(),
     how: str = "inner",
     bounds: Bounds | None = None,
+    receipts: DataFrame | None = None,
 ) -> DataFrame:
     """Customer, 28 behaviour features of the predict window and the two lag features."""
     b = resolve_bounds(log, roles, bounds)
-    receipts = basket_totals(log, roles)
+    receipts = receipts if receipts is not None else basket_totals(log, roles)
     current = snapshot_features(log, horizon, roles, options, b, ("predict",), receipts).drop("snapshot")
     lags = lagged_features(log, horizon, roles, b, receipts).where(F.col("snapshot") == "predict").drop("snapshot")
     full = join_fill_zero(current, lags, roles.customer, how)

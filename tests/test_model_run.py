@@ -15,10 +15,15 @@ H = Horizon(1, 1, 14)
 
 
 @pytest.fixture(scope="module")
-def finished_run(spark, data_dir, tmp_path_factory):
+def finished_run(spark, data_dir):
+    import os
+    import tempfile
+
     from lapselens.session import workspace
 
-    root = workspace(spark).replace("file:", "") + f"/{tmp_path_factory.mktemp('run').name}"
+    base = workspace(spark).replace("file:", "")
+    os.makedirs(base, exist_ok=True)
+    root = tempfile.mkdtemp(prefix="model-run-", dir=base)
     log_path = f"{data_dir}/sf0.01/txn_lines.parquet"
     run = ModelRun(spark, TableStore(spark, root), lambda: read_transactions(spark, log_path), H)
     run.run(until="report")
