@@ -91,9 +91,10 @@ class ModelRun:
         rescanning the line items.
         """
         log_df = self.load_log()
-        bounds = Bounds.of(log_df, self.roles)
         self.store.write("receipts", basket_totals(log_df, self.roles))
         receipts = self.store.read("receipts")
+        # Receipt times are the line times, so the bounds come from the smaller table.
+        bounds = Bounds.of(receipts, self.roles)
         ts = training_set(log_df, self.horizon, self.roles, self.options, bounds=bounds, receipts=receipts)
         ps = prediction_set(log_df, self.horizon, self.roles, self.options, bounds=bounds, receipts=receipts)
         self.store.write("training_set", ts)
