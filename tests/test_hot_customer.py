@@ -16,6 +16,7 @@ from lapselens.sources.transactions import TXN_LINES_SCHEMA, bind_log
 
 
 def _rows():
+    # Line items made up for the test: customer 1 stands for a house account.
     rng = random.Random(11)
     start = dt.datetime(2024, 3, 1, 7)
     rows, line = [], 0

@@ -19,6 +19,7 @@ T0 = dt.datetime(2024, 1, 1, 9)
 
 
 def _lines():
+    # Line items made up for the test, in load order, with late and repeated deliveries.
     rows = []
     for i in range(60):
         cust = 1 if i % 3 else 2 + i % 4
