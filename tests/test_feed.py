@@ -103,3 +103,18 @@ def test_delivery_order_does_not_matter(spark):
     one = merge_feed_into_log(_log(spark), _accepted(spark, rows)).where(F.col("line_id") == 1).first()
     two = merge_feed_into_log(_log(spark), _accepted(spark, list(reversed(rows)))).where(F.col("line_id") == 1).first()
     assert one == two and one["item_net_amount"] == Decimal("1.70")
+
+
+def test_validate_job_writes_quarantine_and_file_counts(spark, data_dir):
+    from lapselens.plans import jobs
+
+    tables = f"{data_dir}/sf0.001"
+    accepted = jobs.validate_feed(spark, tables).count()
+    store = jobs.job_store(spark, tables, "feed")
+    quarantine = store.read("quarantine")
+    summary = store.read("file_summary")
+    rows = jobs.feed_rows(spark, tables)
+    assert accepted + quarantine.count() == rows.count()
+    assert summary.count() == rows.select("file_name", "received_at").distinct().count()
+    totals = summary.agg(F.sum("accepted"), F.sum("rejected")).first()
+    assert (totals[0], totals[1]) == (accepted, quarantine.count())
