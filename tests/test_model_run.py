@@ -75,3 +75,22 @@ def test_failure_names_the_stage(spark, scratch):
     run = ModelRun(spark, TableStore(spark, scratch), broken, H)
     with pytest.raises(StageFailed, match="stage 'features' failed: input folder unreadable"):
         run.run(until="matrices")
+
+
+def test_other_splits_never_move_train_components(spark, data_dir, scratch):
+    log_path = f"{data_dir}/sf0.01/txn_lines.parquet"
+    run = ModelRun(spark, TableStore(spark, scratch), lambda: read_transactions(spark, log_path), H)
+    run.build_features()
+
+    def train_pcs():
+        m, _, _ = run.target_matrix("churn")
+        return sorted(tuple(r) for r in m.where(F.col("split") == "train").collect())
+
+    before = train_pcs()
+    test_customer = run.split_rows("churn").where(F.col("split") == "test").first()["customer_no"]
+    changed = run.training_rows().withColumn(
+        "mean_basket",
+        F.when(F.col("customer_no") == test_customer, F.col("mean_basket") * 1000 + 7).otherwise(F.col("mean_basket")),
+    )
+    run.store.write("training_set", changed)
+    assert train_pcs() == before
