@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import multi_index, simhash
+from lapselens.llm import language, multi_index, secret_scan, sharding, simhash
+from lapselens.llm.scratch import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,31 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
     """How many near copies every embedding has, and which vector of its group stays."""
     return multi_index.near_duplicate_vectors(_table(spark, tables, "embeddings"), min_cosine=0.95)
+
+
+# A quarter of the documents is held out: it never teaches the language model.
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out ones."""
+    docs = _table(spark, tables, "documents")
+    model = language.fit(docs.where(f"NOT ({HELD_OUT})"))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), language.predicted(model, "text").alias("p"))
+    return scored.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected")
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where secrets stand in every document, and how many of each kind."""
+    ledger = f"{Scratch(spark, 'secret-ledger').root}/scanned"
+    found = secret_scan.scan(_table(spark, tables, "documents"), ledger)
+    counts = [F.expr(f"size(filter(spans, s -> s.rank = {i}))").cast("bigint").alias(f"n_{r.kind}") for i, r in enumerate(secret_scan.RULES)]
+    spans = secret_scan.written(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Forty shards of about equal size, with each document's place in its shard."""
+    placed = sharding.shard_by_bytes(_table(spark, tables, "documents"), shards=40)
+    law = (F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", "size", "text_crc32", *law, "virtual_slot", "map_version")
