@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import language, multi_index, secret_scan, sharding, simhash
+from lapselens.llm import decontaminate, language, multi_index, secret_scan, sharding, simhash
 from lapselens.llm.scratch import Scratch
 
 
@@ -51,3 +51,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     placed = sharding.shard_by_bytes(_table(spark, tables, "documents"), shards=40)
     law = (F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
     return placed.select("doc_id", "size", "text_crc32", *law, "virtual_slot", "map_version")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark passage that a document holds, copied or paraphrased."""
+    return decontaminate.benchmark_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
