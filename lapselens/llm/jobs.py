@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, language, multi_index, secret_scan, sharding, simhash
+from lapselens.llm import decontaminate, language, multi_index, packing, secret_scan, sharding, simhash
 from lapselens.llm.scratch import Scratch
 
 
@@ -56,3 +58,16 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark passage that a document holds, copied or paraphrased."""
     return decontaminate.benchmark_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+SEQUENCE_TOKENS = 2048
+
+
+def _tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, tables, "documents"), _tokenizer(), SEQUENCE_TOKENS)
