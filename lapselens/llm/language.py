@@ -119,8 +119,10 @@ def _fit_sample(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     kept = agree >= 0.5
     kept |= ~np.isin(names, names[kept]) & (agree == [agree[names == n].max() for n in names])
     cosines, letters = near[:, kept].max(1), rows["letters"].to_numpy()
-    lowest = [REJECT_SHARE * float(cosines[part].min()) if part.any() else 0.0 for part in (letters < SHORT, letters >= SHORT)]
-    return LanguageModel(idf, names[kept].tolist(), centroids[kept], (lowest[0], lowest[1]))
+    short, long = (REJECT_SHARE * float(cosines[part].min()) if part.any() else None for part in (letters < SHORT, letters >= SHORT))
+    # Without training texts of a kind, the other kind's limit serves, halved for short texts.
+    lowest = (long / 2 if short is None else short, short if long is None else long)
+    return LanguageModel(idf, names[kept].tolist(), centroids[kept], lowest)
 
 
 def _spherical_means(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
