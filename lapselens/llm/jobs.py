@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, language, multi_index, packing, secret_scan, sharding, simhash
+from lapselens.llm import decontaminate, html_text, language, multi_index, packing, secret_scan, sharding, simhash
 from lapselens.llm.scratch import Scratch
 
 
@@ -71,3 +71,9 @@ def _tokenizer() -> str:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, tables, "documents"), _tokenizer(), SEQUENCE_TOKENS)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The visible text of every web page, laid out in blocks, lists and aligned tables."""
+    texts = _table(spark, tables, "pages").select("page_id", "url", html_text.rendered("html").alias("text"))
+    return texts.withColumn("n_lines", F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))))

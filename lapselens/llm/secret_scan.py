@@ -64,6 +64,11 @@ def find_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def may_hold(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """False only for texts without any finding: a cheap test before texts are moved."""
+    return F.coalesce(text.rlike("|".join(f"(?:{r.pattern})" for r in rules)), F.lit(False))
+
+
 def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES, version: str = RULES_VERSION) -> DataFrame:
     """(doc_id, blob, spans) for every row of ``docs``; new blobs are scanned and added to ``ledger``.
 
