@@ -44,11 +44,13 @@ def secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     scratch = Scratch(spark, "redaction")
     found = secret_scan.scan(docs, f"{scratch.root}/ledger").where(F.size("spans") > 0).dropDuplicates(["doc_id", "blob"])
     found = scratch.store(found.select(F.col("doc_id").alias("id"), "blob", "spans"), "found")
+    suspect = secret_scan.may_hold(F.col("text"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.unhex(F.sha2("doc.text", 256)) == F.col("blob"))
-    joined = docs.select(F.struct("*").alias("doc")).join(found, same, "left")
+    joined = docs.where(suspect).select(F.struct("*").alias("doc")).join(found, same, "left")
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(secret_scan.redacted(F.col("doc.text"), F.col("spans")))
     clean = {"text": text, "n_chars": F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length(text).cast("bigint"))}
-    return joined.select(*[clean.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    cleaned = joined.select(*[clean.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    return docs.where(~suspect).unionByName(cleaned)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
