@@ -1,27 +1,23 @@
-"""Boosted trees with early stopping on a validation split.
+"""Boosted regression trees with early stopping on a validation split.
 
-Spark ML's gradient-boosted trees are fitted to a round limit; the loss of
-the validation rows after every round comes from ``evaluateEachIteration``
-(one pass per evaluation, not one per round). Early stopping with patience
-picks the best round: the lowest validation loss before ``patience`` rounds
-pass without improvement. The model is then refitted to that many rounds with
-the same seed, which reproduces the same first trees.
+The model starts from a constant (the train mean, or the log odds) and adds one small tree
+per round, fitted to what is left and weighted by the learning rate. After every round the
+validation loss is taken; fitting stops when ``patience`` rounds brought no improvement, and
+the trees up to the best round are kept. Values are binned once, before the first round.
 
-Spark's classifier reports its loss as 2·ln(1 + e^(-2yF)); the binary log
-loss of its probability σ(2F) is half of that, which is what is reported.
+Thousands of rounds, each with several passes, would spend their time on starting jobs. So
+the trees are fitted on at most about ``fit_rows`` rows of each split, chosen by a hash of
+their features; scoring is a Spark job over all rows.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,103 +28,174 @@ log = logging.getLogger(__name__)
 class BoostingSettings:
     step_size: float
     max_depth: int
-    subsampling_rate: float = 1.0
-    feature_subset: str = "all"
+    row_share: float = 1.0
+    column_share: float = 1.0
     max_bins: int = 32
-    max_iter: int = 100
+    max_iter: int = 1000
     patience: int = 100
     seed: int = 42
+    fit_rows: int = 20_000
 
 
-# Preset of the CLV regressor: rate 0.01, depth 8, rows 0.7, columns 0.9, 512 bins.
-CLV_SETTINGS = BoostingSettings(0.01, 8, 0.7, "0.9", 512, max_iter=40, patience=1000, seed=42)
-# Preset of the depth-limited churn classifier: rate 0.01, depth 4, rows and columns 0.6.
-CHURN_SETTINGS = BoostingSettings(0.01, 4, 0.6, "0.6", 32, max_iter=40, patience=100, seed=42)
-# Preset of the second churn classifier: rate 0.001, leaves ~40 (depth 5), columns 0.6, no row sampling.
-CHURN_HISTORY_SETTINGS = BoostingSettings(0.001, 5, 1.0, "0.6", 32, max_iter=40, patience=100, seed=42)
+# The CLV regressor, the depth-limited churn classifier, and the second churn classifier.
+CLV_SETTINGS = BoostingSettings(0.01, 8, 0.7, 0.9, 512, max_iter=5000, patience=1000)
+CHURN_SETTINGS = BoostingSettings(0.01, 4, 0.6, 0.6, 32, max_iter=15_000, patience=100)
+CHURN_HISTORY_SETTINGS = BoostingSettings(0.001, 5, 1.0, 0.6, 32, max_iter=15_000, patience=100)
 
 
-def best_round(losses: list[float], patience: int) -> int:
-    """1-based round with the lowest loss, stopping once ``patience`` rounds bring no improvement."""
-    best, best_loss = 1, math.inf
-    for i, v in enumerate(losses, start=1):
-        if v < best_loss:
-            best, best_loss = i, v
-        elif i - best >= patience:
+@dataclass(frozen=True)
+class Trees:
+    """A start value and complete binary trees; the children of node i are 2i + 1 and 2i + 2.
+
+    Row r of ``feature``, ``cut`` and ``value`` is tree r; values are already weighted.
+    """
+
+    features: tuple[str, ...]
+    start: float
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        total = np.full(len(x), self.start)
+        for feature, cut, value in zip(self.feature, self.cut, self.value):
+            total += value[_leaves(x, feature, cut)]
+        return total
+
+
+def _leaves(x: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The node where each row ends; nodes with feature -1 are leaves."""
+    node, rows = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
+    for _ in range(int(len(feature) + 1).bit_length() - 2):
+        split = feature[node]
+        node = np.where(split >= 0, 2 * node + 1 + (x[rows, split] > cut[node]), node)
+    return node
+
+
+def _grow(codes: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, edges: list[np.ndarray], columns: np.ndarray, depth: int):
+    """One tree: at each node the split that leaves the least loss, level by level."""
+    size, bins = 2 ** (depth + 1) - 1, max(len(e) for e in edges) + 1
+    feature, cut, value = np.full(size, -1), np.zeros(size), np.zeros(size)
+    node = np.zeros(len(codes), dtype=np.int64)
+    rows = np.arange(len(codes))
+    for level in range(depth + 1):
+        open_nodes, place = np.unique(node[rows], return_inverse=True)
+        g, h = np.bincount(place, gradient[rows]), np.bincount(place, hessian[rows])
+        value[open_nodes] = g / np.maximum(h, 1e-9)
+        if level == depth:
             break
-    return best
-
-
-def _estimator(kind: str, settings: BoostingSettings, label: str):
-    common = dict(
-        featuresCol="_x",
-        labelCol=label,
-        maxIter=settings.max_iter,
-        stepSize=settings.step_size,
-        maxDepth=settings.max_depth,
-        subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    if kind == "regressor":
-        return GBTRegressor(lossType="squared", **common)
-    return GBTClassifier(lossType="logistic", **common)
-
-
-def _fit(kind: str, train: DataFrame, features: list[str], label: str, settings: BoostingSettings) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="_x")
-    data = train.select(*features, F.col(label).cast("double").alias(label))
-    return Pipeline(stages=[assembler, _estimator(kind, settings, label)]).fit(data)
+        cell = ((place[:, None] * len(columns) + np.arange(len(columns))) * bins + codes[rows][:, columns]).ravel()
+        shape = (len(open_nodes), len(columns), bins)
+        left_g, left_h = (
+            np.bincount(cell, np.repeat(w[rows], len(columns)), minlength=math.prod(shape)).reshape(shape).cumsum(2) for w in (gradient, hessian)
+        )
+        right_g, right_h = g[:, None, None] - left_g, h[:, None, None] - left_h
+        possible = (left_h > 1e-9) & (right_h > 1e-9)
+        gain = np.where(possible, left_g**2 / np.maximum(left_h, 1e-9) + right_g**2 / np.maximum(right_h, 1e-9), -np.inf).reshape(len(open_nodes), -1)
+        best = gain.argmax(1)
+        useful = gain[np.arange(len(best)), best] > g**2 / np.maximum(h, 1e-9) + 1e-12
+        column, code = columns[best // bins], best % bins
+        for n, c, k in zip(open_nodes[useful], column[useful], code[useful]):
+            feature[n], cut[n] = c, edges[c][k]
+        rows = rows[useful[place]]
+        if not len(rows):
+            break
+        place = place[useful[place]]
+        node[rows] = 2 * node[rows] + 1 + (codes[rows, column[place]] > code[place])
+    return feature, cut, value
 
 
-def loss_curve(model: PipelineModel, df: DataFrame, kind: str) -> list[float]:
-    """Per-round loss on ``df``: RMSE for the regressor, log loss for the classifier."""
-    vec = model.stages[0].transform(df)
+def _loss(kind: str, y: np.ndarray, score: np.ndarray) -> float:
+    """RMSE of the regressor, log loss of the classifier."""
+    if not len(y):
+        return math.nan
     if kind == "regressor":
-        return [math.sqrt(max(v, 0.0)) for v in model.stages[-1].evaluateEachIteration(vec, "squared")]
-    return [v / 2.0 for v in model.stages[-1].evaluateEachIteration(vec)]
+        return float(np.sqrt(np.mean((y - score) ** 2)))
+    return float(np.mean(np.logaddexp(0, score) - y * score))
 
 
 @dataclass(frozen=True)
 class BoostedFit:
-    model: PipelineModel
+    model: Trees
     best_round: int
+    ended_by: str
     train_curve: tuple[float, ...]
     validation_curve: tuple[float, ...]
 
     def curve_table(self, spark: SparkSession, metric: str) -> DataFrame:
-        rows = [
-            (i, "train", metric, float(t)) for i, t in enumerate(self.train_curve, start=1)
-        ] + [(i, "validation", metric, float(v)) for i, v in enumerate(self.validation_curve, start=1)]
+        """The loss after every round, the round that was kept, and whether patience or the limit ended the fit."""
+        curves = {"train": self.train_curve, "validation": self.validation_curve}
+        rows = [(i, split, metric, v) for split, curve in curves.items() for i, v in enumerate(curve, start=1)]
         df = spark.createDataFrame(rows, "round INT, split STRING, metric STRING, value DOUBLE")
-        return df.withColumn("best_round", F.lit(self.best_round))
+        return df.withColumns({"best_round": F.lit(self.best_round), "ended_by": F.lit(self.ended_by)})
+
+
+def _sample(df: DataFrame, features: list[str], label: str, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    share = min(1.0, bound / max(1, df.count()))
+    chosen = df.where(F.pmod(F.xxhash64(*features, label), F.lit(1_000_000)) < share * 1_000_000)
+    rows = chosen.select(*features, F.col(label).cast("double").alias("_y")).toPandas().sort_values([*features, "_y"], kind="stable")
+    return rows[features].to_numpy(dtype=float), rows["_y"].to_numpy(dtype=float)
 
 
 def fit_early_stopped(
     kind: str, train: DataFrame, validation: DataFrame, features: list[str], label: str, settings: BoostingSettings
 ) -> BoostedFit:
-    """Fit to the round limit, pick the best validation round, refit to it."""
-    full = _fit(kind, train, features, label, settings)
-    train_curve = loss_curve(full, train, kind)
-    val_curve = loss_curve(full, validation, kind)
-    best = best_round(val_curve, settings.patience)
-    for i, v in enumerate(val_curve, start=1):
-        log.info("round %d validation loss %.6f", i, v)
-    log.info("boosting: best round %d of %d (validation loss %.6f)", best, len(val_curve), val_curve[best - 1])
-    model = full if best == len(val_curve) else _fit(kind, train, features, label, replace(settings, max_iter=best))
-    return BoostedFit(model, best, tuple(train_curve), tuple(val_curve))
+    """Add trees until the validation loss stops improving; keep those up to the best round."""
+    x, y = _sample(train, features, label, settings.fit_rows)
+    vx, vy = _sample(validation, features, label, settings.fit_rows)
+    if not len(y) or not len(vy):
+        raise ValueError("boosted trees need train and validation rows")
+    mean = float(y.mean())
+    share = min(max(mean, 1e-6), 1 - 1e-6)
+    start = mean if kind == "regressor" else math.log(share / (1 - share))
+    edges = [np.unique(np.quantile(c, np.linspace(0, 1, settings.max_bins + 1)[1:-1], method="lower")) for c in x.T]
+    codes = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], axis=1)
+
+    random = np.random.default_rng(settings.seed)
+    score, vscore = np.full(len(y), start), np.full(len(vy), start)
+    trees, curves, best, ended_by = [], ([], []), 0, "limit"
+    for turn in range(1, settings.max_iter + 1):
+        p = 1 / (1 + np.exp(-score))
+        gradient, hessian = (y - score, np.ones(len(y))) if kind == "regressor" else (y - p, p * (1 - p))
+        rows = np.nonzero(random.random(len(y)) < settings.row_share)[0]
+        rows = rows if len(rows) else np.arange(len(y))
+        columns = np.sort(random.choice(len(features), max(1, round(settings.column_share * len(features))), replace=False))
+        feature, cut, value = _grow(codes[rows], gradient[rows], hessian[rows], edges, columns, settings.max_depth)
+        value *= settings.step_size
+        trees.append((feature, cut, value))
+        score += value[_leaves(x, feature, cut)]
+        vscore += value[_leaves(vx, feature, cut)]
+        curves[0].append(_loss(kind, y, score))
+        curves[1].append(_loss(kind, vy, vscore))
+        if not best or curves[1][-1] < curves[1][best - 1]:
+            best = turn
+        elif turn - best >= settings.patience:
+            ended_by = "patience"
+            break
+    log.info("boosting: best round %d of %d, ended by %s (validation loss %.6f)", best, len(trees), ended_by, curves[1][best - 1])
+    kept = [np.stack(part) for part in zip(*trees[:best])]
+    return BoostedFit(Trees(tuple(features), start, *kept), best, ended_by, tuple(curves[0]), tuple(curves[1]))
+
+
+def predict(model: Trees, df: DataFrame, keep: list[str], name: str, kind: str) -> DataFrame:
+    """Predicted value, or probability for a classifier, of every row."""
 
+    @F.pandas_udf("double")
+    def scored(rows: pd.DataFrame) -> pd.Series:
+        score = model.score(rows.to_numpy(dtype=float))
+        return pd.Series(score if kind == "regressor" else 1 / (1 + np.exp(-score)))
 
-def predict(model: PipelineModel, df: DataFrame, keep: list[str], name: str, kind: str) -> DataFrame:
-    scored = model.transform(df)
-    value = F.col("prediction") if kind == "regressor" else vector_to_array("probability")[1]
-    return scored.select(*keep, value.alias(name))
+    return df.select(*keep, scored(F.struct(*model.features)).alias(name))
 
 
-def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save(model: Trees, path: str) -> None:
+    """One row per tree; row 0 holds the start value and the feature names."""
+    rows = [(0, [], [], [model.start], list(model.features))]
+    rows += [(i, f.tolist(), c.tolist(), v.tolist(), None) for i, (f, c, v) in enumerate(zip(model.feature, model.cut, model.value), start=1)]
+    schema = "tree INT, feature ARRAY<INT>, cut ARRAY<DOUBLE>, value ARRAY<DOUBLE>, names ARRAY<STRING>"
+    SparkSession.active().createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str) -> Trees:
+    first, *trees = SparkSession.active().read.parquet(path).orderBy("tree").collect()
+    return Trees(tuple(first["names"]), first["value"][0], *(np.array([t[part] for t in trees]) for part in ("feature", "cut", "value")))

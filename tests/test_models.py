@@ -73,7 +73,7 @@ def test_saved_models_predict_identically(spark, data, scratch):
     p1 = logistic.churn_probability(model, df, ["id"]).orderBy("id").collect()
     p2 = logistic.churn_probability(logistic.load(f"{scratch}/lr"), df, ["id"]).orderBy("id").collect()
     assert p1 == p2
-    settings = boosting.BoostingSettings(0.1, 3, 0.8, "all", 32, max_iter=8, patience=3, seed=7)
+    settings = boosting.BoostingSettings(0.1, 3, 0.8, max_iter=8, patience=3, seed=7)
     fit = boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", settings)
     boosting.save(fit.model, f"{scratch}/gbt")
     q1 = boosting.predict(fit.model, df, ["id"], "p", "regressor").orderBy("id").collect()
@@ -81,17 +81,40 @@ def test_saved_models_predict_identically(spark, data, scratch):
     assert q1 == q2
 
 
-def test_best_round_with_patience():
-    assert boosting.best_round([5, 4, 3, 3.5, 2, 2.5], patience=10) == 5
-    assert boosting.best_round([5, 4, 3, 3.5, 3.2, 2], patience=2) == 3
-    assert boosting.best_round([1.0], patience=1) == 1
+def test_every_tree_is_shrunk(spark, data):
+    df, x, y = data
+    fit = boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", boosting.BoostingSettings(0.01, 2, max_iter=1))
+    assert fit.model.start == pytest.approx(y.mean()) and fit.ended_by == "limit"
+    # One tree moves each row by a hundredth of its leaf's mean residual.
+    leaf = boosting._leaves(x, fit.model.feature[0], fit.model.cut[0])
+    for n in np.unique(leaf):
+        assert fit.model.value[0][n] == pytest.approx(0.01 * (y[leaf == n] - y.mean()).mean())
+
+
+def test_first_split_is_the_best_one(spark, data):
+    df, x, y = data
+    fit = boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", boosting.BoostingSettings(1.0, 1, max_iter=1, max_bins=500))
+    spread = lambda part: ((part - part.mean()) ** 2).sum() if len(part) else 0.0
+    best = min(spread(y[x[:, j] <= c]) + spread(y[x[:, j] > c]) for j in range(3) for c in x[:, j])
+    assert len(y) * fit.train_curve[0] ** 2 == pytest.approx(best)
+
+
+def test_patience_ends_the_fit_and_beats_the_mean(spark, data):
+    df, x, y = data
+    train, held = df.where("id % 3 <> 0"), df.where("id % 3 = 0")
+    fit = boosting.fit_early_stopped("regressor", train, held, FEATURES, "label", boosting.BoostingSettings(0.1, 4, 0.7, max_iter=2000, patience=50))
+    curve = fit.validation_curve
+    assert fit.ended_by == "patience" and len(curve) == fit.best_round + 50 == np.argmin(curve) + 51
+    assert len(fit.model.value) == fit.best_round
+    ids = np.arange(len(y))
+    assert min(curve) < np.sqrt(np.mean((y[ids % 3 == 0] - y[ids % 3 != 0].mean()) ** 2))
 
 
 def test_classifier_loss_is_binary_log_loss(spark, data):
     df, _, _ = data
-    settings = boosting.BoostingSettings(0.1, 2, 1.0, "all", 32, max_iter=3, patience=10, seed=1)
+    settings = boosting.BoostingSettings(0.1, 2, max_iter=3, patience=10, seed=1)
     fit = boosting.fit_early_stopped("classifier", df, df, FEATURES, "label", settings)
-    full = boosting._fit("classifier", df, FEATURES, "label", settings)
-    probs = boosting.predict(full, df, ["label"], "p", "classifier").collect()
+    assert fit.best_round == 3
+    probs = boosting.predict(fit.model, df, ["label"], "p", "classifier").collect()
     manual = np.mean([-(r["label"] * math.log(r["p"]) + (1 - r["label"]) * math.log(1 - r["p"])) for r in probs])
     assert fit.train_curve[-1] == pytest.approx(manual, rel=1e-6)
