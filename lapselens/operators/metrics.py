@@ -65,13 +65,23 @@ def roc_auc(df: DataFrame, groups: list[str], label: str = "actual", score: str
     )
 
 
-def roc_auc_binned(df: DataFrame, groups: list[str], label: str = "actual", score: str = "score", bins: int = 1000) -> DataFrame:
-    """ROC area from a curve with at most ``bins`` score cells over [0, 1].
+def roc_auc_binned(df: DataFrame, groups: list[str], label: str = "actual", score: str = "score", side: int = 31) -> DataFrame:
+    """ROC area from a curve with at most ``side`` squared thresholds, 961 by default.
 
-    Scores are clamped to [0, 1] and cut into equal cells; pairs inside one
-    cell count one half, as on the trapezoid curve through the cell corners.
+    The thresholds are quantiles of each group's scores, so a cell holds about as many rows
+    wherever the scores lie. Pairs inside one cell count one half, as on the trapezoid
+    curve through the cell corners. A row finds its cell among every ``side``-th threshold
+    first, then among those in between. ``groups`` names at least one column.
     """
-    cell = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
+    steps = [i / (side * side) for i in range(1, side * side + 1)]
+    cuts = df.groupBy(*groups).agg(F.percentile_approx(score, steps, 20_000).alias("_cuts"))
+    coarse = F.transform(F.sequence(F.lit(1), F.lit(side)), lambda i: F.element_at("_cuts", (i * side).cast("int")))
+    cuts = cuts.withColumn("_coarse", coarse)
+    cuts = cuts.withColumnsRenamed({g: f"_of_{g}" for g in groups})
+    df = df.join(cuts, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups])
+    below = lambda values: F.size(F.filter(values, lambda t: t < F.col(score)))
+    df = df.withColumn("_part", F.least(below(F.col("_coarse")), F.lit(side - 1)))
+    cell = F.col("_part") * side + below(F.slice("_cuts", F.col("_part") * side + 1, F.lit(side)))
     y = F.col(label)
     cells = df.groupBy(*groups, cell.alias("_cell")).agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg")

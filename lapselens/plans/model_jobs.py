@@ -152,21 +152,21 @@ def churn_gbt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_churn_pointwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _with_matrices(spark, tables_dir)
     run.train_pointwise()
-    run.store.mark("_stage_churn_pointwise_done")
+    run.finish("churn_pointwise")
     return run.store.read("scores_churn_pointwise")
 
 
 def train_churn_ranker(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _with_matrices(spark, tables_dir)
     run.train_ranker()
-    run.store.mark("_stage_churn_ranker_done")
+    run.finish("churn_ranker")
     return run.store.read("scores_churn_ranker")
 
 
 def train_clv_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _with_matrices(spark, tables_dir)
     run.train_clv()
-    run.store.mark("_stage_clv_gbt_done")
+    run.finish("clv_gbt")
     return run.store.read("scores_clv_gbt")
 
 

@@ -24,6 +24,7 @@ Stages:
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -46,6 +47,15 @@ from lapselens.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 STAGES = ("features", "matrices", "churn_pointwise", "churn_ranker", "clv_gbt", "report")
+# Stored tables and models that each stage reads.
+STAGE_INPUTS = {
+    "features": (),
+    "matrices": ("training_set", "prediction_set"),
+    "churn_pointwise": ("matrices",),
+    "churn_ranker": ("matrices",),
+    "clv_gbt": ("matrices",),
+    "report": ("matrices", "model_churn_pointwise", "model_churn_ranker", "model_clv_gbt"),
+}
 TARGET_LABELS = {"churn": "churned", "clv": "clv"}
 
 
@@ -282,19 +292,29 @@ class ModelRun:
             "report": self.build_report,
         }[stage]
 
+    def _marker(self, stage: str) -> str:
+        """Names the versions that the stage reads, so it counts as unfinished once one of them is replaced."""
+        read = "|".join(str(self.store.current_path(table)) for table in STAGE_INPUTS[stage])
+        return f"_done_{stage}_{hashlib.sha1(read.encode()).hexdigest()[:12]}"
+
+    def finished(self, stage: str) -> bool:
+        return self.store.marked(self._marker(stage))
+
+    def finish(self, stage: str) -> None:
+        self.store.mark(self._marker(stage))
+
     def run(self, until: str = "report", resume: bool = True, stages: tuple[str, ...] | None = None) -> None:
         """Run the stages up to ``until``; with ``resume``, skip stages already finished."""
         wanted = stages or STAGES[: STAGES.index(until) + 1]
         for stage in STAGES:
             if stage not in wanted:
                 continue
-            marker = f"_stage_{stage}_done"
-            if resume and self.store.marked(marker):
+            if resume and self.finished(stage):
                 continue
             log.info("stage %s: start", stage)
             try:
                 self.stage_action(stage)()
             except Exception as exc:
                 raise StageFailed(f"stage {stage!r} failed: {exc}") from exc
-            self.store.mark(marker)
+            self.finish(stage)
             log.info("stage %s: done", stage)

@@ -10,11 +10,8 @@ from lapselens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app_name="lapselens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="lapselens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="lapselens-tests-")
+    session = build_session("local[4]", shuffle_partitions=4, app_name="lapselens-tests", extra={"spark.checkpoint.dir": folder})
     yield session
 
 

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +64,18 @@ def test_exact_auc_and_pairs_match_brute_force(spark, items):
         assert pw["pair_loss"] == pytest.approx(loss, abs=2.5e-5)
 
 
+@pytest.mark.parametrize("shape", ["packed", "tied", "skewed", "apart", "rare"])
+def test_binned_auc_for_any_scores(spark, shape):
+    rng = np.random.default_rng(5)
+    y = (rng.random(6000) < (0.01 if shape == "rare" else 0.4)).astype(float)
+    base = rng.normal(size=6000) + y
+    score = {"packed": 0.5 + 1e-7 * base, "tied": np.round(base), "skewed": np.exp(8 * base), "apart": np.where(y == 1, 0.5002, 0.5001), "rare": base}[shape]
+    df = spark.createDataFrame([("m", None, float(a), float(s)) for a, s in zip(y, score)], "model string, split string, actual double, score double")
+    above, below = score[y == 1][:, None], score[y == 0]
+    exact = np.mean((above > below) + 0.5 * (above == below))
+    assert abs(exact - metrics.roc_auc_binned(df, ["model", "split"]).first()["auc"]) < 0.01
+
+
 def test_binned_auc_within_a_hundredth(spark):
     rng = random.Random(3)
     rows = [(1 if rng.random() < 0.4 else 0, round(rng.random(), 4)) for _ in range(2000)]

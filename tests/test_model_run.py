@@ -61,6 +61,15 @@ def test_rerun_resumes_without_rewriting(finished_run):
     assert first == sorted(tuple(r) for r in finished_run.matrices().collect())
 
 
+def test_retraining_reopens_the_later_stages(finished_run):
+    assert finished_run.finished("report")
+    finished_run.train_clv()
+    assert finished_run.finished("clv_gbt") and not finished_run.finished("report")
+    old = finished_run.store.current_path("evaluation_report")
+    finished_run.run(until="report")
+    assert finished_run.store.current_path("evaluation_report") != old
+
+
 def test_saved_models_score_the_prediction_set(finished_run):
     scores = finished_run.score_customers()
     assert scores.count() == finished_run.prediction_rows().count()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
@@ -44,7 +43,6 @@ def test_job_matches_statement_small(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", FAST)
 def test_job_matches_statement_odd_rows(spark, data_dir, name):
-    odd = os.path.join(os.path.dirname(data_dir), "odd")
-    tables = odd if os.path.isdir(odd) else f"{data_dir}/sf0.01"
+    tables = f"{data_dir}/odd"
     problems = compare_frames(job(name)(spark, tables), duckdb_result(tables, QUERY_SQL[name]))
     assert not problems, problems
