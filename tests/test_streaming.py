@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 from decimal import Decimal
 
@@ -112,3 +113,21 @@ def test_feed_ingest_in_batches_equals_batch_merge(spark, scratch):
     assert _rows(ingest.merged_log(base)) == _rows(expected)
     assert ingest.quarantine().count() == 2
     assert {r["line_id"]: r["item_net_amount"] for r in ingest.merged_log(base).collect()} == {1: Decimal("1.20"), 3: Decimal("2.50")}
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_lines", "stream_basket_totals", "stream_customer_state", "stream_churn_flags"])
+def test_jobs_go_on_where_they_stopped(spark, data_dir, scratch, name):
+    from lapselens.plans import stream_jobs
+
+    job = getattr(stream_jobs, name)
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/txn_lines.parquet")
+    early = "pmod(line_id, 3) > 0"
+    lines.where(early).coalesce(1).write.parquet(f"{scratch}/grown/txn_lines.parquet")
+    job(spark, f"{scratch}/grown").count()
+    folder = stream_jobs.run_folder(spark, "any", f"{scratch}/grown/txn_lines.parquet")
+    lines.where(f"NOT {early}").coalesce(1).write.parquet(f"{scratch}/more")
+    (added,) = [f for f in os.listdir(f"{scratch}/more") if f.startswith("part-")]
+    os.link(f"{scratch}/more/{added}", f"{scratch}/grown/txn_lines.parquet/part-99999-later.parquet")
+    assert stream_jobs.run_folder(spark, "any", f"{scratch}/grown/txn_lines.parquet") == folder
+    twice = sorted(map(str, job(spark, f"{scratch}/grown").collect()))
+    assert twice == sorted(map(str, job(spark, f"{data_dir}/sf0.001").collect()))
