@@ -3,8 +3,7 @@
 Each partition reduces its rows with NumPy to (count, mean, centred scatter)
 and the driver merges the few partial results with the pairwise update of
 Chan, Golub and LeVeque, which stays accurate when means are large next to
-the spread. The driver receives one small summary per partition (at most
-``MAX_PARTIALS``), never the rows.
+the spread. The driver receives one small summary per partition, never the rows.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PARTIALS = 512
-
 
 @dataclass(frozen=True)
 class Scatter:
@@ -89,11 +86,9 @@ def scatter(df: DataFrame, columns: list[str]) -> Scatter:
     """Count, means, centred scatter matrix and extremes of ``columns``.
 
     Rows with a null in any of the columns are left out, so every statistic
-    is over the same complete rows.
+    is over the same complete rows. Each partition sends the driver one row of sums.
     """
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop(how="any")
-    if rows.rdd.getNumPartitions() > MAX_PARTIALS:
-        rows = rows.coalesce(MAX_PARTIALS)
     schema = "n LONG, mean ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
     d = len(columns)
     total = empty(d)

@@ -58,8 +58,6 @@ class RankerWeights:
         return cls(tuple(features), terms["intercept"], tuple(terms[f] for f in features))
 
 
-MAX_PARTIALS = 512
-
 
 def _partial_moments(features: list[str], label: str, theta: np.ndarray):
     """A per-partition function: sums of the moment terms per class, vectorised with NumPy."""
@@ -94,12 +92,9 @@ def _class_moments(train: DataFrame, features: list[str], label: str, theta: np.
     """Per class: n, E[s^a] (a = 0..DEGREE), E[a·s^a·(1-s)·x_j] with x_0 = 1.
 
     Each partition sums its rows' terms with NumPy and returns one small row
-    per class, as a tree aggregate does; at most ``MAX_PARTIALS`` partitions
-    report, so the driver receives a bounded number of partial sums.
+    per class, so the driver receives a few KB for each partition and no rows.
     """
     rows = train.select(F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features])
-    if rows.rdd.getNumPartitions() > MAX_PARTIALS:
-        rows = rows.coalesce(MAX_PARTIALS)
     parts = rows.mapInPandas(_partial_moments(features, label, theta), "y INT, n LONG, v ARRAY<DOUBLE>").collect()
     d = len(features) + 1
     sums: dict = {}

@@ -1,8 +1,7 @@
-"""Sketch-based per-customer summaries.
+"""Per-customer summaries that hold up for a customer with a huge history.
 
-Both aggregates keep a bounded sketch per customer and merge sketches across
-partitions, so a customer with a huge history (a shared house account) costs
-the same memory as any other.
+The median keeps a bounded sketch per customer and merges sketches across
+partitions, so a shared house account costs the same memory as any other.
 """
 
 from __future__ import annotations
@@ -26,9 +25,12 @@ def approx_basket_median(log: DataFrame, roles: Roles = Roles(), accuracy: int =
     )
 
 
-def approx_distinct_baskets(log: DataFrame, roles: Roles = Roles(), rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ count of distinct receipts per customer, and exact line count."""
-    return log.groupBy(roles.customer).agg(
-        F.approx_count_distinct(roles.basket, rsd).alias("approx_baskets"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+def approx_distinct_baskets(log: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Distinct receipts and lines per customer.
+
+    Most customers have few receipts, for which a sketch is larger than the receipt numbers
+    themselves. So lines are counted per (customer, receipt) first, which also spreads a
+    customer with a huge history, and then per customer. The counts are exact.
+    """
+    receipts = log.groupBy(roles.customer, roles.basket).agg(F.count(F.lit(1)).alias("_lines"))
+    return receipts.groupBy(roles.customer).agg(F.count(roles.basket).alias("approx_baskets"), F.sum("_lines").alias("lines"))
