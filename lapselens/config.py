@@ -73,8 +73,10 @@ class SeriesOptions:
             raise ValueError(f"ewma must be 'adjusted' or 'last', not {self.ewma!r}")
         if self.basket_scope not in ("customer", "global"):
             raise ValueError(f"basket_scope must be 'customer' or 'global', not {self.basket_scope!r}")
-        if self.bucket_minutes < 1:
-            raise ValueError("bucket_minutes must be positive")
+        if not 1 <= self.bucket_minutes <= 1440:
+            raise ValueError("bucket_minutes must lie between 1 and 1440 (a day)")
+        if not all(0 < a <= 1 for a in self.alphas):
+            raise ValueError(f"alphas must be above 0 and at most 1: {self.alphas}")
 
 
 @dataclass(frozen=True)

@@ -37,21 +37,23 @@ def _sum_type(log: DataFrame, roles: Roles):
     return log.select(F.sum(roles.amount)).schema[0].dataType
 
 
-def distinct_visits(log: DataFrame, roles: Roles = Roles(), scope: str = "customer") -> DataFrame:
+def distinct_visits(log: DataFrame, roles: Roles = Roles(), scope: str = "customer", within: tuple[str, ...] = ()) -> DataFrame:
     """One row per visit: (customer, receipt, ``visit_ts``).
 
     ``scope="customer"``: every (customer, receipt) pair is a visit at its
     earliest time. ``scope="global"``: each receipt number is a single visit,
-    owned by its earliest line by (time, customer).
+    owned by its earliest line by (time, customer). Columns named in ``within``
+    keep visits apart as well (for example by time window).
     """
     if scope == "customer":
-        return log.groupBy(roles.customer, roles.basket).agg(F.min(roles.ts).alias("visit_ts"))
+        return log.groupBy(*within, roles.customer, roles.basket).agg(F.min(roles.ts).alias("visit_ts"))
     if scope == "global":
         first = F.min_by(F.struct(roles.ts, roles.customer), F.struct(roles.ts, roles.customer))
         return (
-            log.groupBy(roles.basket)
+            log.groupBy(*within, roles.basket)
             .agg(first.alias("_first"))
             .select(
+                *within,
                 F.col(f"_first.{roles.customer}").alias(roles.customer),
                 roles.basket,
                 F.col(f"_first.{roles.ts}").alias("visit_ts"),

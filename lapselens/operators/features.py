@@ -19,16 +19,19 @@ from lapselens.operators.series import gap_profile, receipt_profile
 from lapselens.operators.windows import Bounds, resolve_bounds
 
 
-def behaviour_of(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+def behaviour_of(
+    receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions(), within: tuple[str, ...] = ()
+) -> DataFrame:
     """Customer + 28 behaviour columns from receipt totals.
 
     Both profiles come out of aggregates hash-partitioned on the customer, so
     the inner join between them needs no further shuffle. Customers with
-    fewer than two visits have no gap and get no row.
+    fewer than two visits have no gap and get no row. Columns named in
+    ``within`` keep series apart as well and come first.
     """
-    gaps = gap_profile(receipts, roles, options).hint("merge")
-    joined = receipt_profile(receipts, roles, options).join(gaps, roles.customer, "inner")
-    return joined.select(roles.customer, *behaviour_columns(options))
+    keys = [*within, roles.customer]
+    gaps = gap_profile(receipts, roles, options, within).hint("merge")
+    return receipt_profile(receipts, roles, options, within).join(gaps, keys).select(*keys, *behaviour_columns(options))
 
 
 def behaviour_features(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
@@ -60,22 +63,16 @@ def snapshot_features(
     """
     b = resolve_bounds(log, roles, bounds)
     receipts = receipts if receipts is not None else basket_totals(log, roles)
-    ts = F.col(roles.ts)
-    cols = behaviour_columns(options)
-    parts = []
-    for name in snapshots:
-        if name == "history":
-            rows = receipts.where(ts <= b.hi_minus(horizon.months))
-        elif name == "predict":
-            rows = receipts.where(ts >= b.lo_plus(horizon.months))
-        else:
-            raise ValueError(f"unknown snapshot {name!r}")
-        feats = complete_cases(behaviour_of(rows, roles, options), cols)
-        parts.append(feats.select(F.lit(name).alias("snapshot"), roles.customer, *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ts, cols = F.col(roles.ts), behaviour_columns(options)
+    windows = {"history": ts <= b.hi_minus(horizon.months), "predict": ts >= b.lo_plus(horizon.months)}
+    if unknown := set(snapshots) - set(windows):
+        raise ValueError(f"unknown snapshots {sorted(unknown)}")
+    if len(snapshots) == 1:  # its window's cutoff reaches the scan
+        feats = behaviour_of(receipts.where(windows[snapshots[0]]), roles, options).withColumn("snapshot", F.lit(snapshots[0]))
+    else:
+        tags = F.array_compact(F.array(*[F.when(windows[name], F.lit(name)) for name in snapshots]))
+        feats = behaviour_of(receipts.withColumn("snapshot", F.explode(tags)), roles, options, ("snapshot",))
+    return complete_cases(feats, cols).select("snapshot", roles.customer, *cols)
 
 
 def lagged_features(

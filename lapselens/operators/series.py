@@ -5,141 +5,178 @@ the previous visit), ordered by time then receipt. Its profile is fourteen
 numbers: ten distribution statistics that ignore order and four that do not
 (two exponentially weighted means and two trailing moving averages).
 
-Two aggregates keyed by the customer compute them, and a partition-aligned
-join puts them side by side:
-
-- over the series rows, which carry their reverse position ``r``
-  (1 = newest): mean, deviation, extremes, sum, moments, EWMAs and moving
-  averages, all declarative aggregates combined map-side;
-- over one row per (customer, distinct value) with its count: the exact
-  median (a frequency-weighted percentile), the mode (highest count, then
-  smallest value) and the number of distinct values. Memory follows the
-  distinct values, not the length of the series, so a house account with a
-  huge history costs no more than its distinct totals.
-
-Every feature job starts from receipt totals (a map-side aggregate of the
-line items, so only receipt-level rows are shuffled); visits, windows,
-recent activity and labels are all derived from receipt totals.
+Receipt totals are the one shuffle of line-level data. From there three
+flows end in aggregates hash-partitioned on the customer, so the joins
+between them move nothing:
+
+- distribution of the totals: one row per (customer, distinct value) with its
+  count. Memory follows the distinct values, not the length of the series, so
+  a house account with a huge history costs no more than its distinct totals.
+- newest totals: each (customer, time slice) sums its own totals with the
+  weights of their places in the slice and keeps its newest few. A customer
+  has at most one row per slice of the log's time range, so one window over
+  them tells how many newer receipts follow a slice, which scales its sum.
+- visit gaps: a slice is no longer than a day, so every gap inside it is zero
+  days and only the gap before its first visit counts. The slices' counts and
+  end times therefore hold the whole gap series.
+
+The functions take ``keys``, the columns that tell series apart: the customer,
+and a snapshot's name before it where one plan profiles several time windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapselens.config import STATS, Roles, SeriesOptions, profile_names, smoothing_names
-from lapselens.operators.baskets import basket_totals, distinct_visits, visit_gap_series
-from lapselens.operators.ordering import series_positions
-
-def moment_aggs(value: str, suffix: str) -> list[Column]:
-    """Mean (from the exact sum), sample deviation (null for one value), min,
-    max, sum, and population skew and kurtosis (0 and -3 for a constant series)."""
-    v = F.col(value)
-    d = v.cast("double")
-    constant = F.min(v) == F.max(v)
-    exact_sum = F.sum(v)
-    return [
-        (exact_sum.cast("double") / F.count(v)).alias(f"mean_{suffix}"),
-        F.stddev_samp(d).alias(f"std_{suffix}"),
-        F.min(v).cast("double").alias(f"min_{suffix}"),
-        F.max(v).cast("double").alias(f"max_{suffix}"),
-        exact_sum.cast("double").alias(f"sum_{suffix}"),
-        F.when(constant, F.lit(0.0)).otherwise(F.skewness(d)).alias(f"skew_{suffix}"),
-        F.when(constant, F.lit(-3.0)).otherwise(F.kurtosis(d)).alias(f"kurtosis_{suffix}"),
-    ]
-
-
-def count_stats(rows: DataFrame, key: str, value: str, suffix: str) -> DataFrame:
-    """Exact median, smallest mode and distinct count from per-value counts."""
-    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    v = F.col(value)
-    return counts.groupBy(key).agg(
-        F.percentile(v.cast("double"), F.lit(0.5), F.col("_n")).alias(f"median_{suffix}"),
-        F.max_by(v, F.struct(F.col("_n"), -v)).cast("double").alias(f"mode_{suffix}"),
-        F.count(F.lit(1)).alias(f"unique_{suffix}"),
-    )
+from lapselens.functions.time import time_bucket, whole_days
+from lapselens.operators.baskets import basket_totals, distinct_visits
+
+
+def distribution_aggs(value: str, suffix: str) -> list[Column]:
+    """The ten distribution statistics, from rows prepared by :func:`_distribution`."""
+    v, n = F.col(value), F.col("_n")
+    size, constant = F.sum(n), F.min(v) == F.max(v)
+    m2, m3, m4 = (F.sum(n * F.pow("_off", F.lit(float(p)))) for p in (2, 3, 4))
+    stats = {
+        "mean": F.max("_mean"),
+        "median": F.percentile(v.cast("double"), F.lit(0.5), n),
+        "std": F.when(size > 1, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(m2 / (size - 1)))),
+        "min": F.min(v).cast("double"),
+        "max": F.max(v).cast("double"),
+        "sum": F.sum(v * n).cast("double"),
+        "skew": F.when(constant, F.lit(0.0)).otherwise(F.sqrt(size) * m3 / F.pow(m2, F.lit(1.5))),
+        "kurtosis": F.when(constant, F.lit(-3.0)).otherwise(size * m4 / (m2 * m2) - 3),
+        "mode": F.max_by(v, F.struct(n, -v)).cast("double"),
+        "unique": F.count(F.lit(1)),
+    }
+    return [stats[name].alias(f"{name}_{suffix}") for name in STATS]
+
+
+def _distribution(counts: DataFrame, keys: list[str], value: str, suffix: str, *more: Column) -> DataFrame:
+    """Statistics per series from one row per (series, distinct value) with its count ``_n``.
+
+    Deviations are taken from the exact mean, so large values with a small
+    spread lose no precision.
+    """
+    series = Window.partitionBy(*keys)
+    mean = F.sum(F.col(value) * F.col("_n")).over(series).cast("double") / F.sum("_n").over(series)
+    rows = counts.withColumn("_mean", mean).withColumn("_off", F.col(value).cast("double") - F.col("_mean"))
+    return rows.groupBy(*keys).agg(*distribution_aggs(value, suffix), *more)
+
+
+def receipt_distribution(receipts: DataFrame, keys: list[str]) -> DataFrame:
+    """The ten distribution statistics of each series of receipt totals."""
+    return _distribution(receipts.groupBy(*keys, "basket").agg(F.count(F.lit(1)).alias("_n")), keys, "basket", "basket")
+
 
+def _newest(options: SeriesOptions) -> list[int]:
+    """How many of the newest values must be summed: one for each moving average, and the last value."""
+    return sorted({*options.periods, 1})
 
-def smoothing_aggs(
-    value: str, suffix: str, options: SeriesOptions = SeriesOptions(), kinds: tuple[str, ...] = ("ewma", "ma")
-) -> list[Column]:
-    """EWMA and moving-average aggregates over rows carrying ``r`` (1 = newest).
 
-    Adjusted EWMA at the newest row: Σ x·(1-α)^(r-1) / Σ (1-α)^(r-1).
-    ``ma{p}``: mean of the rows with r ≤ p, null when the series is shorter.
-    With ``options.ewma == "last"`` both EWMA columns hold the newest value.
+def _weights(options: SeriesOptions, place: Column) -> list[Column]:
+    return [F.pow(F.lit(1.0 - a), place.cast("double")) for a in options.alphas]
+
+
+def _smoothing(options: SeriesOptions, suffix: str, size: Column, weighted: list[Column], newest: dict[int, Column]) -> list[Column]:
+    """EWMA and moving-average columns from sums over a series of ``size`` values.
+
+    ``weighted`` holds Σ x·(1-α)^place per α, with place 0 for the newest
+    value; the weights themselves sum to (1-(1-α)^size)/α. ``newest`` holds the
+    sums of the newest values. A moving average is null if the series is
+    shorter. With ``options.ewma == "last"`` both EWMA columns hold the newest value.
     """
-    v = F.col(value)
-    r = F.col("r")
-    out = []
-    ewma_names = smoothing_names(options)[: len(options.alphas)]
-    for alpha, name in zip(options.alphas if "ewma" in kinds else (), ewma_names):
-        if options.ewma == "last":
-            out.append(F.max(F.when(r == 1, v)).cast("double").alias(f"{name}_{suffix}"))
-        else:
-            weight = F.pow(F.lit(1.0 - alpha), (r - 1).cast("double"))
-            out.append((F.sum(v.cast("double") * weight) / F.sum(weight)).alias(f"{name}_{suffix}"))
-    for period in options.periods if "ma" in kinds else ():
-        window_sum = F.sum(F.when(r <= period, v)).cast("double") / F.lit(float(period))
-        out.append(F.when(F.count(v) >= period, window_sum).alias(f"ma{period}_{suffix}"))
-    return out
-
-
-def positioned_receipts(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """Receipt totals with ``r``, their reverse position in the customer's series."""
-    return series_positions(receipts, roles.customer, roles.ts, roles.basket, options.bucket_minutes)
-
-
-def positioned_gaps(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
-    """Visit gaps (whole days) with ``r``; the first visit of each customer gives none."""
-    visits = distinct_visits(receipts, roles, options.basket_scope)
-    gaps = visit_gap_series(visits, roles, options.bucket_minutes)
-    return gaps.where(F.col("previous_visit").isNotNull())
-
-
-def _profile(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    suffix: str,
-    options: SeriesOptions,
-    smoothing: bool = True,
-    plain: DataFrame | None = None,
-) -> DataFrame:
-    """Profile of ``rows``; ``plain`` holds the same values without positions, when at hand."""
-    first = rows.groupBy(key).agg(*moment_aggs(value, suffix), *(smoothing_aggs(value, suffix, options) if smoothing else []))
-    counted = count_stats(plain if plain is not None else rows, key, value, suffix)
-    joined = first.join(counted.hint("merge"), key, "inner")
-    names = profile_names(options) if smoothing else list(STATS)
-    return joined.select(key, *[f"{n}_{suffix}" for n in names])
-
-
-def receipt_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    means = [w * F.lit(a) / (1 - F.pow(F.lit(1.0 - a), size.cast("double"))) for a, w in zip(options.alphas, weighted)]
+    if options.ewma == "last":
+        means = [newest[1]] * len(options.alphas)
+    averages = [F.when(size >= p, newest[p] / F.lit(float(p))) for p in options.periods]
+    return [c.alias(f"{name}_{suffix}") for name, c in zip(smoothing_names(options), means + averages)]
+
+
+def receipt_smoothing(receipts: DataFrame, keys: list[str], roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+    """EWMAs and moving averages of each series of receipt totals at its newest receipt."""
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col(roles.ts).desc(), F.col(roles.basket).desc())
+    value, longest = F.col("basket").cast("double"), max(_newest(options))
+    placed = receipts.withColumn("_slice", time_bucket(F.col(roles.ts), options.bucket_minutes)).withColumn("_place", F.row_number().over(in_slice) - 1)
+    head = F.collect_list(F.when(F.col("_place") < longest, F.struct(F.col("_place").alias("place"), value.alias("value"))))
+    slices = placed.groupBy(*keys, "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), head.alias("_head"), *[F.sum(value * w).alias(f"_w{i}") for i, w in enumerate(_weights(options, F.col("_place")))]
+    )
+    slices = slices.withColumn("_newer", _newer(keys))
+    weighted = [F.sum(F.col(f"_w{i}") * w) for i, w in enumerate(_weights(options, F.col("_newer")))]
+
+    def head_sum(period: int) -> Column:
+        among = F.filter("_head", lambda h: h["place"] + F.col("_newer") < period)
+        return F.sum(F.aggregate(among, F.lit(0.0), lambda total, h: total + h["value"]))
+
+    newest = {p: head_sum(p) for p in _newest(options)}
+    return slices.groupBy(*keys).agg(*_smoothing(options, "basket", F.sum("_n"), weighted, newest))
+
+
+def _newer(keys: list[str]) -> Column:
+    """How many values of the series lie in later slices."""
+    later = Window.partitionBy(*keys).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_n").over(later), F.lit(0))
+
+
+def receipt_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions(), within: tuple[str, ...] = ()) -> DataFrame:
     """Customer + 14 statistics of the receipt-total series (suffix ``_basket``)."""
-    positioned = positioned_receipts(receipts, roles, options)
-    return _profile(positioned, roles.customer, "basket", "basket", options, plain=receipts)
+    keys = [*within, roles.customer]
+    smooth = receipt_smoothing(receipts, keys, roles, options)
+    return receipt_distribution(receipts, keys).join(smooth.hint("merge"), keys)
+
+
+def _visits(receipts: DataFrame, roles: Roles, options: SeriesOptions, within: tuple[str, ...]) -> DataFrame:
+    if options.basket_scope == "global":
+        return distinct_visits(receipts, roles, "global", within)
+    # The total comes along so that this flow reads the same columns of the receipts as
+    # the others do; Spark then shuffles the line items once and reuses the result.
+    first = F.min(F.struct(roles.ts, "basket"))
+    return receipts.groupBy(*within, roles.customer, roles.basket).agg(first.alias("_first")).select(
+        *within, roles.customer, F.col(f"_first.{roles.ts}").alias("visit_ts")
+    )
 
 
-def gap_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
+def gap_profile(receipts: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions(), within: tuple[str, ...] = ()) -> DataFrame:
     """Customer + 14 statistics of the visit-gap series (suffix ``_visits``)."""
-    return _profile(positioned_gaps(receipts, roles, options), roles.customer, "visits", "visits", options)
+    keys = [*within, roles.customer]
+    slices = _visits(receipts, roles, options, within).groupBy(*keys, time_bucket(F.col("visit_ts"), options.bucket_minutes).alias("_slice")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("visit_ts").alias("_from"), F.max("visit_ts").alias("_to")
+    )
+    before = F.lead("_to").over(Window.partitionBy(*keys).orderBy(F.col("_slice").desc()))
+    slices = slices.select(*keys, "_n", _newer(keys).alias("_newer"), whole_days(before, F.col("_from")).alias("_gap"))
+    # The visits of a slice but its first follow within a day; only gaps above zero need a place.
+    first = F.struct(F.col("_gap").alias("visits"), F.lit(1).cast("bigint").alias("n"), (F.col("_newer") + F.col("_n") - 1).alias("place"))
+    others = F.struct(F.lit(0).cast("bigint").alias("visits"), (F.col("_n") - 1).alias("n"), F.lit(0).cast("bigint").alias("place"))
+    gaps = slices.select(*keys, F.inline(F.array(first, others))).where("visits IS NOT NULL AND n > 0")
+    place, value = F.col("place"), F.col("visits")
+    counts = gaps.groupBy(*keys, "visits").agg(
+        F.sum("n").alias("_n"),
+        *[F.sum(value * w).alias(f"_w{i}") for i, w in enumerate(_weights(options, place))],
+        *[F.sum(F.when(place < p, value).otherwise(0)).alias(f"_m{p}") for p in _newest(options)],
+    )
+    weighted = [F.sum(f"_w{i}") for i in range(len(options.alphas))]
+    newest = {p: F.sum(f"_m{p}").cast("double") for p in _newest(options)}
+    return _distribution(counts, keys, "visits", "visits", *_smoothing(options, "visits", F.sum("_n"), weighted, newest))
 
 
 def distribution_stats(log: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The ten distribution statistics of each customer's receipt totals."""
-    return _profile(basket_totals(log, roles), roles.customer, "basket", "basket", SeriesOptions(), smoothing=False)
+    return receipt_distribution(basket_totals(log, roles), [roles.customer])
 
 
 def moving_average(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Mean of each customer's newest 3 and 5 receipt totals (null if fewer)."""
-    pos = positioned_receipts(basket_totals(log, roles), roles, options)
-    return pos.groupBy(roles.customer).agg(*smoothing_aggs("basket", "basket", options, kinds=("ma",)))
+    smooth = receipt_smoothing(basket_totals(log, roles), [roles.customer], roles, options)
+    return smooth.select(roles.customer, *[f"ma{p}_basket" for p in options.periods])
 
 
 def ewma(log: DataFrame, roles: Roles = Roles(), options: SeriesOptions = SeriesOptions()) -> DataFrame:
     """Adjusted EWMA of each customer's receipt totals at the newest receipt."""
-    pos = positioned_receipts(basket_totals(log, roles), roles, options)
-    return pos.groupBy(roles.customer).agg(*smoothing_aggs("basket", "basket", options, kinds=("ewma",)))
+    smooth = receipt_smoothing(basket_totals(log, roles), [roles.customer], roles, options)
+    return smooth.drop(*[f"ma{p}_basket" for p in options.periods])
 
 
 def latest_value(log: DataFrame, roles: Roles = Roles()) -> DataFrame:

@@ -10,14 +10,12 @@ Inner joins keep customers present everywhere (the default). Left joins keep
 every feature customer, counting missing recent activity as zero and a
 missing label as lapsed with no spend.
 
-Plan shape: line items are read once per time window (four role columns,
-the window's cutoff pushed into the scan) and aggregated map-side into
-receipt totals, the only shuffle of line-level data. Visits, series, recent
-activity and labels are all derived from receipt totals; the history
-window's receipt exchange is identical in every branch that needs it, so
-Spark reuses it instead of rescanning. Series are ordered within (customer,
-time slice), and every customer-level table is hash-partitioned on the
-customer, so the final joins are partition-aligned sort-merge joins.
+Plan shape: the history window is scanned once, and its line items are
+aggregated map-side into receipt totals; all 28 behaviour features start from
+that one shuffle. Recent activity and labels read a look-back and a label
+window of a few months, whose cutoffs are pushed into their scans. Every
+customer-level table is hash-partitioned on the customer, so the final joins
+are partition-aligned sort-merge joins.
 """
 
 from __future__ import annotations
