@@ -22,7 +22,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselens.functions.moments import Scatter, scatter
@@ -128,6 +128,30 @@ def scaler_and_axes(columns: list[str], sc: Scatter, k: int | None, standardize:
     return scaler, PrincipalAxes.from_scatter(columns, z, k)
 
 
+def projection_table(spark: SparkSession, columns: list[str], scaler: Standardizer | None, axes: PrincipalAxes | None) -> DataFrame:
+    """One row per feature: what scales it, and its loading on every axis. Enough to project new rows."""
+    rows = [
+        (
+            c,
+            i,
+            *((scaler.means[i], scaler.deviations[i]) if scaler else (None, None)),
+            *((axes.center[i], [axis[i] for axis in axes.axes]) if axes else (None, None)),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return spark.createDataFrame(rows, "feature STRING, position INT, mean DOUBLE, deviation DOUBLE, center DOUBLE, loadings ARRAY<DOUBLE>")
+
+
+def from_projection_table(table: DataFrame) -> tuple[Standardizer | None, PrincipalAxes | None]:
+    """The scaler and axes that :func:`projection_table` wrote (without their variance shares)."""
+    rows = sorted(table.collect(), key=lambda r: r["position"])
+    names = tuple(r["feature"] for r in rows)
+    scaled, rotated = rows[0]["mean"] is not None, rows[0]["loadings"] is not None
+    scaler = Standardizer(names, tuple(r["mean"] for r in rows), tuple(r["deviation"] for r in rows)) if scaled else None
+    axes = PrincipalAxes(names, tuple(r["center"] for r in rows), tuple(zip(*(r["loadings"] for r in rows))), (), (), 0) if rotated else None
+    return scaler, axes
+
+
 def fit_scaler_and_axes(train: DataFrame, columns: list[str], k: int | None) -> tuple[Standardizer, PrincipalAxes | None]:
     """Standardizer and principal axes of the standardized rows, from one pass over ``train``."""
     return scaler_and_axes(columns, scatter(train, columns), k)

@@ -15,8 +15,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from lapselens.config import Horizon, Roles, SeriesOptions
-from lapselens.operators import approx, baskets, dedupe, features, labels, metrics, series, windows
-from lapselens.plans import training
+from lapselens.operators import approx, baskets, campaign, dedupe, features, labels, metrics, series, windows
+from lapselens.plans import panel, training
 from lapselens.session import workspace
 from lapselens.sources import feed as feed_rules
 from lapselens.sources.store import TableStore
@@ -53,7 +53,7 @@ def orders_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Layout version of stored outputs; a change starts new stores instead of resuming old ones.
-STORE_FORMAT = "5"
+STORE_FORMAT = "6"
 
 
 def input_signature(spark: SparkSession, tables_dir: str) -> str:
@@ -228,6 +228,10 @@ def orders_prediction_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.prediction_set(orders_stand_in(spark, tables_dir), YEARLY)
 
 
+def monthly_training_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.monthly_training_panel(txn_log(spark, tables_dir), churn_days=DEFAULT.churn_days)
+
+
 # Delivered feed
 
 
@@ -306,3 +310,7 @@ def regression_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_at_risk_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.value_at_risk_topk(scored_customers(spark, tables_dir), 100)
 
+
+def churn_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored = metrics.valid_scores(scored_customers(spark, tables_dir), metrics.CHURN_MODELS)
+    return campaign.churn_lift(scored, job_store(spark, tables_dir, "lift"))

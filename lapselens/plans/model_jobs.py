@@ -18,10 +18,15 @@ from lapselens.models.ranker import fit_ranker
 from lapselens.operators import metrics
 from lapselens.operators.correlation import correlation_pairs as pair_correlations
 from lapselens.operators.correlation import top_correlations as strongest_pairs
+from lapselens.operators.drift import feature_drift as feature_distances
 from lapselens.operators.splits import random_split as seeded_split
 from lapselens.operators.splits import stratified_split as class_split
-from lapselens.plans.jobs import DEFAULT, job_store, txn_log
+from lapselens.plans.jobs import DEFAULT, job_store, merged_log, txn_log
+from lapselens.plans.backtest import monthly_backtest
 from lapselens.plans.modeling import ModelRun
+from lapselens.plans.panel import monthly_training_panel
+from lapselens.plans.training import prediction_set
+from lapselens.sources.transactions import bind_log
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +102,12 @@ def etl_model_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.matrices()
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far today's customers differ from the training customers, feature by feature."""
+    run = _with_features(spark, tables_dir)
+    return feature_distances(run.training_rows(), run.prediction_rows(), run.features)
+
+
 # Models
 
 
@@ -190,3 +201,30 @@ def full_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run.run(until="report", resume=True)
     return run.store.read("evaluation_report")
 
+
+def churn_score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What pushes each current customer's churn score up or down, by the saved pointwise model."""
+    run = model_run(spark, tables_dir)
+    run.run(until="churn_pointwise")
+    run.store.write("score_reasons", run.score_reasons(run.prediction_rows()))
+    return run.store.read("score_reasons")
+
+
+def nightly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores after the feed's delivery, by the models saved before it, with each customer's change."""
+    run = model_run(spark, tables_dir)
+    run.run(until="clv_gbt")
+    merged = bind_log(merged_log(spark, tables_dir), run.roles)
+    now = run.score_rows(prediction_set(merged, run.horizon, run.roles, run.options))
+    before = run.score_customers().select(run.key, F.col("churn_probability").alias("previous_probability"))
+    change = F.col("churn_probability") - F.col("previous_probability")
+    run.store.write("nightly_scores", now.join(before.hint("merge"), run.key, "left").withColumn("change", change))
+    return run.store.read("nightly_scores")
+
+
+def churn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model trained on the months before it would have foreseen each past month's lapses."""
+    store = job_store(spark, tables_dir, "backtest")
+    store.write("panel", monthly_training_panel(txn_log(spark, tables_dir), churn_days=DEFAULT.churn_days))
+    run = model_run(spark, tables_dir)
+    return monthly_backtest(store.read("panel"), run.features, run.settings.n_components)

@@ -37,7 +37,7 @@ from lapselens.models import boosting, logistic
 from lapselens.models.ranker import RankerWeights, fit_ranker
 from lapselens.operators import metrics
 from lapselens.functions.moments import Scatter, scatter
-from lapselens.operators.scaling import PrincipalAxes, Standardizer, fit_scaler_and_axes, scaler_and_axes
+from lapselens.operators.scaling import PrincipalAxes, Standardizer, fit_scaler_and_axes, from_projection_table, projection_table, scaler_and_axes
 from lapselens.operators.baskets import basket_totals
 from lapselens.operators.splits import random_split, stratified_split
 from lapselens.operators.windows import Bounds
@@ -170,8 +170,9 @@ class ModelRun:
     def build_matrices(self) -> None:
         parts = []
         for target in self.settings.targets:
-            matrix, _, axes = self.target_matrix(target)
+            matrix, scaler, axes = self.target_matrix(target)
             parts.append(matrix)
+            self.store.write(f"projection_{target}", projection_table(self.spark, self.features, scaler, axes))
             if axes is not None:
                 self.store.write(f"pca_variance_{target}", axes.variance_table(self.spark))
         out = parts[0]
@@ -179,6 +180,12 @@ class ModelRun:
             out = out.unionByName(p)
         self.store.write("matrices", out, partition_by=["target", "split"])
 
+    def projected(self, target: str, rows: DataFrame) -> DataFrame:
+        """The model inputs of new feature rows, by the scaling and axes saved for ``target``."""
+        for part in from_projection_table(self.store.read(f"projection_{target}")):
+            rows = part.transform(rows, [self.key]) if part else rows
+        return rows.select(self.key, *self.pcs)
+
     def matrices(self) -> DataFrame:
         stored = self.store.read("matrices")
         return stored.select(self.key, "target", "split", "label", *self.pcs)
@@ -273,13 +280,39 @@ class ModelRun:
         self.store.write("evaluation_report", self.evaluation_report())
 
     def score_customers(self) -> DataFrame:
-        churn = self.matrix("churn").where(F.col("split") == "predict")
-        clv = self.matrix("clv").where(F.col("split") == "predict")
+        return self._scores(*(self.matrix(target).where(F.col("split") == "predict") for target in ("churn", "clv")))
+
+    def score_rows(self, rows: DataFrame) -> DataFrame:
+        """Scores of new feature rows by the saved scaling, axes and models; nothing is fitted."""
+        return self._scores(self.projected("churn", rows), self.projected("clv", rows))
+
+    def _scores(self, churn: DataFrame, clv: DataFrame) -> DataFrame:
         p = logistic.churn_probability(self.pointwise_model(), churn, [self.key])
         r = churn.select(self.key, self.ranker_weights().score().alias("rank_score"))
         c = boosting.predict(self.clv_model(), clv, [self.key], "clv_prediction", "regressor")
         return p.join(r.hint("merge"), self.key).join(c.hint("merge"), self.key).select(self.key, "churn_probability", "rank_score", "clv_prediction")
 
+    def score_reasons(self, rows: DataFrame) -> DataFrame:
+        """How far each feature of each customer pushes its churn score up (towards lapsing) or down.
+
+        The score's log-odds are the model's intercept plus the contributions of a
+        customer's features, which are ranked from the strongest push up. Equal
+        ones keep the order of the features.
+        """
+        scaler, axes = from_projection_table(self.store.read("projection_churn"))
+        if scaler is None or axes is None:
+            raise ValueError("reasons need a model run that standardizes its features and projects them on principal axes")
+        weights = self.pointwise_model().stages[-1].coefficients.toArray()
+        pulls = [float(sum(w * axis[i] for w, axis in zip(weights, axes.axes))) for i in range(len(self.features))]
+        reasons = F.array(
+            *[
+                F.struct((-z * F.lit(pull)).alias("down"), F.lit(i).alias("i"), F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                for i, (c, z, pull) in enumerate(zip(self.features, scaler.expressions(), pulls))
+            ]
+        )
+        ranked = rows.select(self.key, F.posexplode(F.array_sort(reasons)).alias("at", "r"))
+        return ranked.select(self.key, "r.feature", "r.value", (-F.col("r.down")).alias("contribution"), (F.col("at") + 1).cast("int").alias("rank"))
+
     # Orchestration
 
     def stage_action(self, stage: str) -> Callable[[], None]:

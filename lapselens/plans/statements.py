@@ -514,3 +514,45 @@ QUERY_SQL.update(
         "correlation_pairs": CORRELATION_PAIRS_SQL,
     }
 )
+
+CHURN_LIFT_SQL = """WITH latest AS (
+  SELECT model, customer_no, unnest(max_by({'split': split, 'actual': actual, 'score': score}, scored_at))
+  FROM scored_customers
+  WHERE model IN ('churn_pointwise', 'churn_ranker') AND score IS NOT NULL AND NOT isnan(score)
+  GROUP BY model, customer_no
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY model, split ORDER BY score DESC, customer_no) AS place,
+         count(*) OVER (PARTITION BY model, split) AS n,
+         nullif(count(*) FILTER (actual = 1) OVER (PARTITION BY model, split), 0) AS hits
+  FROM latest
+),
+tenths AS (
+  SELECT model, split, CAST((10 * place + n - 1) // n AS INTEGER) AS decile, count(*) AS customers,
+         count(*) FILTER (actual = 1) AS lapsed, min(score) AS min_score, any_value(n) AS n, any_value(hits) AS hits
+  FROM placed GROUP BY ALL
+)
+SELECT model, split, decile, customers, lapsed, min_score, (lapsed / customers) / (hits / n) AS lift,
+       sum(lapsed) OVER (PARTITION BY model, split ORDER BY decile) / hits AS captured_share
+FROM tenths"""
+
+
+def _drift() -> str:
+    features = BEHAVIOUR + ["events_lag1", "amount_lag1"]
+    long = "\nUNION ALL ".join(
+        f"SELECT '{f}' AS feature, round({f}::DOUBLE, 6) AS v, {side} AS t FROM {table}" for f in features for table, side in (("ts", 1), ("ps", 0))
+    )
+    return f"""WITH ts AS ({TRAINING_SET_SQL}), ps AS ({PREDICTION_SET_SQL}), long AS ({long}),
+running AS (
+  SELECT *, sum(t) OVER w / sum(t) OVER (PARTITION BY feature) AS below_train,
+         sum(1 - t) OVER w / sum(1 - t) OVER (PARTITION BY feature) AS below_predict
+  FROM long WINDOW w AS (PARTITION BY feature ORDER BY v RANGE UNBOUNDED PRECEDING)
+)
+SELECT feature, avg(v) FILTER (t = 1) AS train_mean, avg(v) FILTER (t = 0) AS predict_mean,
+       max(abs(below_train - below_predict)) AS distance
+FROM running GROUP BY feature"""
+
+
+FEATURE_DRIFT_SQL = _drift()
+
+QUERY_SQL.update({"churn_lift": CHURN_LIFT_SQL, "feature_drift": FEATURE_DRIFT_SQL})

@@ -103,3 +103,23 @@ def test_other_splits_never_move_train_components(spark, data_dir, scratch):
     )
     run.store.write("training_set", changed)
     assert train_pcs() == before
+
+
+def test_saved_projection_scores_new_rows_like_stored_ones(finished_run):
+    rows = {r["customer_no"]: r for r in finished_run.score_rows(finished_run.prediction_rows()).collect()}
+    stored = finished_run.score_customers().collect()
+    assert len(rows) == len(stored) > 0
+    for r in stored:
+        assert rows[r["customer_no"]]["churn_probability"] == pytest.approx(r["churn_probability"], abs=1e-9)
+        assert rows[r["customer_no"]]["rank_score"] == pytest.approx(r["rank_score"], abs=1e-9)
+
+
+def test_reasons_add_up_to_the_log_odds(finished_run):
+    reasons = finished_run.score_reasons(finished_run.prediction_rows()).toPandas()
+    intercept = finished_run.pointwise_model().stages[-1].intercept
+    scores = finished_run.score_customers().toPandas().set_index("customer_no")["churn_probability"]
+    for customer, own in reasons.groupby("customer_no"):
+        own = own.sort_values("rank")
+        assert list(own["rank"]) == list(range(1, 31)) and own["contribution"].is_monotonic_decreasing
+        p = scores[customer]
+        assert intercept + own["contribution"].sum() == pytest.approx(np.log(p / (1 - p)), abs=1e-6)

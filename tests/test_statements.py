@@ -18,6 +18,7 @@ JOBS = {
     "stream_customer_state": stream_jobs.stream_customer_state,
     "stream_churn_flags": stream_jobs.stream_churn_flags,
     "correlation_pairs": model_jobs.correlation_pairs,
+    "feature_drift": model_jobs.feature_drift,
 }
 
 
@@ -30,7 +31,7 @@ FAST = [
     "distribution_stats", "latest_value", "series_profile", "lagged_features", "customer_labels", "churn_label",
     "label_horizon_sweep", "training_set", "training_set_left", "prediction_set", "orders_customer_labels",
     "validate_feed", "feed_rejects", "feed_file_summary", "merge_feed_into_log", "roc_auc",
-    "classification_metrics", "pairwise_metrics", "regression_error", "value_at_risk_topk",
+    "classification_metrics", "pairwise_metrics", "regression_error", "value_at_risk_topk", "churn_lift",
 ]
 
 
