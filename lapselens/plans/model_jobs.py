@@ -22,9 +22,7 @@ from lapselens.operators.drift import feature_drift as feature_distances
 from lapselens.operators.splits import random_split as seeded_split
 from lapselens.operators.splits import stratified_split as class_split
 from lapselens.plans.jobs import DEFAULT, job_store, merged_log, txn_log
-from lapselens.plans.backtest import monthly_backtest
 from lapselens.plans.modeling import ModelRun
-from lapselens.plans.panel import monthly_training_panel
 from lapselens.plans.training import prediction_set
 from lapselens.sources.transactions import bind_log
 
@@ -220,11 +218,3 @@ def nightly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     change = F.col("churn_probability") - F.col("previous_probability")
     run.store.write("nightly_scores", now.join(before.hint("merge"), run.key, "left").withColumn("change", change))
     return run.store.read("nightly_scores")
-
-
-def churn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well a model trained on the months before it would have foreseen each past month's lapses."""
-    store = job_store(spark, tables_dir, "backtest")
-    store.write("panel", monthly_training_panel(txn_log(spark, tables_dir), churn_days=DEFAULT.churn_days))
-    run = model_run(spark, tables_dir)
-    return monthly_backtest(store.read("panel"), run.features, run.settings.n_components)
