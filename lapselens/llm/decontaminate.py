@@ -27,8 +27,9 @@ from lapselens.llm.scratch import Scratch
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
-BLOCK_ITEMS = 500
 RANK = 256
+# No more items than the latent space has dimensions: so each of them lies in it, short ones too.
+BLOCK_ITEMS = RANK
 # Cosine, estimated in the latent space, from which a window is checked word by word.
 CANDIDATE_COSINE = 0.35
 # Share of an item's words, in order, that a document must hold; less is enough with the answer.
@@ -117,7 +118,11 @@ def _prepare(scratch: Scratch, texts: DataFrame, block: list) -> Items:
     answers = [words_of([s for s in SENTENCE_END.split(r["text"].strip()) if WORD.search(s)][-1]) for r in block]
     vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for item in words for w in item}))}
     idf = _document_frequencies(texts, vocabulary)
-    rows = [(i, [vocabulary[w] for w in c], [float(n * idf[vocabulary[w]]) for w, n in c.items()]) for i, c in enumerate(map(Counter, words))]
+    rows = []
+    for i, counts in enumerate(map(Counter, words)):
+        places = [vocabulary[w] for w in counts]
+        weights = np.array(list(counts.values())) * idf[places]
+        rows.append((i, places, (weights / max(np.linalg.norm(weights), 1e-12)).tolist()))
     matrix = scratch.store(scratch.spark.createDataFrame(rows, "item int, word array<int>, weight array<double>").repartition(8), f"items-{block[0]['item_id']}")
     basis = randomised_svd(matrix, len(vocabulary) + 1, min(RANK, len(block)))
     latent = np.stack([np.array(weight) @ basis[word] for _, word, weight in rows])

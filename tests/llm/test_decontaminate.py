@@ -57,3 +57,13 @@ def test_planted_passages(spark, monkeypatch):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert decontaminate.benchmark_leaks(empty, benchmark).count() == 0
     assert decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string, x double"), benchmark.limit(0)).count() == 0
+
+
+def test_short_items_among_many_long_ones(spark):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(6000)]  # made-up items and documents
+    texts = [" ".join(rng.choice(words) for _ in range(8 if i % 2 else 120)) for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(500)}
