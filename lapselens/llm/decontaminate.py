@@ -30,6 +30,9 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 RANK = 256
 # No more items than the latent space has dimensions: so each of them lies in it, short ones too.
 BLOCK_ITEMS = RANK
+# A word in a smaller share of the documents weighs as much as one in this share. Without that
+# bound, the rare words around a copy would outweigh it in a large corpus.
+RAREST = 1e-4
 # Cosine, estimated in the latent space, from which a window is checked word by word.
 CANDIDATE_COSINE = 0.35
 # Share of an item's words, in order, that a document must hold; less is enough with the answer.
@@ -117,7 +120,7 @@ def _prepare(scratch: Scratch, texts: DataFrame, block: list) -> Items:
     words = [words_of(r["text"]) for r in block]
     answers = [words_of([s for s in SENTENCE_END.split(r["text"].strip()) if WORD.search(s)][-1]) for r in block]
     vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for item in words for w in item}))}
-    idf = _document_frequencies(texts, vocabulary)
+    idf = _inverse(_document_frequencies(texts, vocabulary))
     rows = []
     for i, counts in enumerate(map(Counter, words)):
         places = [vocabulary[w] for w in counts]
@@ -132,7 +135,7 @@ def _prepare(scratch: Scratch, texts: DataFrame, block: list) -> Items:
 
 
 def _document_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """Inverse document frequencies of the benchmark's words, counted over all documents."""
+    """In how many of all documents each of the benchmark's words stands; place 0 has the number of documents."""
 
     def counted(batches):
         total = np.zeros(len(vocabulary) + 1, dtype=np.int64)
@@ -144,9 +147,14 @@ def _document_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> np.nd
     n = np.zeros(len(vocabulary) + 1)
     for word, count in texts.select("text").mapInPandas(counted, "word int, n bigint").groupBy("word").agg(F.sum("n")).collect():
         n[word] = count
+    return n
+
+
+def _inverse(n: np.ndarray) -> np.ndarray:
+    """Inverse document frequencies; they depend on shares of the corpus, not on its size."""
     idf = np.log((2 + n[0]) / (1 + n))
     idf[0] = np.log(2 + n[0])  # a word that no item has counts as a rare one
-    return idf
+    return np.minimum(idf, -np.log(RAREST))
 
 
 def _search(items: Items):

@@ -67,3 +67,18 @@ def test_short_items_among_many_long_ones(spark):
     benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
     assert found == {(i, i) for i in range(500)}
+
+
+def test_copies_are_found_in_a_corpus_of_any_size(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(400)]  # made-up items, and documents that hold one among rare words
+    items = [" ".join(rng.sample(words, 18)) for _ in range(20)]
+    rare = lambda i: " ".join(f"rare{i}x{rng.randrange(10**9)}" for _ in range(40))
+    texts = [f"{rare(i)} {items[i]} {rare(i)}" if i < 20 else " ".join(rng.sample(words, 20)) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    counted = decontaminate._document_frequencies
+    for times in (1, 30_000):  # as if the corpus were repeated so often
+        monkeypatch.setattr(decontaminate, "_document_frequencies", lambda *given, times=times: times * counted(*given))
+        found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
+        assert found == {(i, i) for i in range(20)}, times
