@@ -16,9 +16,9 @@ from lapselens.llm import decontaminate, language, packing, secret_scan, simhash
 from lapselens.llm.scratch import Scratch
 
 
-def _without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
-    """The documents whose id isn't listed; those without an id stay."""
-    return docs.join(Scratch(docs.sparkSession, purpose).store(ids.distinct(), "ids"), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, ids: DataFrame, purpose: str, key: str = "doc_id") -> DataFrame:
+    """The documents whose key isn't listed; those without a key stay."""
+    return docs.join(Scratch(docs.sparkSession, purpose).store(ids.distinct(), "ids"), key, "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -28,15 +28,22 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"), "copies")
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a key that is stored with them.
+    """
+    scratch = Scratch(spark, "rows")
+    rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    groups = simhash.near_duplicate_groups(rows, id_col="_row", shingle_words=3, max_distance=2).select(F.col("doc_id").alias("_row"), "component_id")
+    members = scratch.store(rows.select("_row", "doc_id").join(groups, "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    return _without(rows, members.select("_row").join(first, "_row", "left_anti"), "copies", "_row").select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     leaks = decontaminate.benchmark_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return _without(docs, leaks.select("doc_id"), "leaks")
+    return _without(docs, leaks.select("doc_id"), "leaks").select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

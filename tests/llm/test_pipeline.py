@@ -35,6 +35,16 @@ def test_decisions_take_effect(spark):
     assert {r.doc_id for r in packed} == set(kept)
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    rng = random.Random(7)
+    one, two, three, four = (" ".join(f"word{rng.randrange(5000)}" for _ in range(80)) for _ in range(4))  # made-up texts
+    # Repeated rows, an id that a copy and another text share, and copies without an id.
+    texts = [(5, one), (5, one), (7, two), (6, two), (7, three), (None, three), (None, four), (None, four)]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in texts], COLUMNS).repartition(3)
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, one), (6, two), (7, three), (0, four)])
+
+
 def test_stages_take_an_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     tables = Scratch(spark, "test").root
