@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript iframe object svg math datalist title audio video canvas".split())
+# What may stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
 # Blocks with an empty line around them, and those on lines of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset hr".split())
 BLOCKS = SPACED | set("html body div section article header footer nav aside main address li dt dd tr caption details summary figcaption legend option center".split())
@@ -84,7 +86,13 @@ class Page(HTMLParser):
         self.kept = 0
         self.opened: Counter[str] = Counter()
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.shut({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ended, wall = ENDS.get(tag, ({"p"}, TABLE | CELL | {"li"}) if tag in BLOCKS else (set(), set()))
         self.shut(ended, wall)
         if tag in CELL | {"tr"} and not self.tables:
@@ -125,6 +133,8 @@ class Page(HTMLParser):
         self.shut({tag}, (CELL | TABLE) - {tag} if tag not in TABLE else set())
 
     def handle_data(self, data: str) -> None:
+        if SPACE.sub("", data):
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.lines[-1].add(data, bool(self.kept))
 

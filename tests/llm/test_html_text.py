@@ -18,6 +18,8 @@ PAGES = {
     "<td>loose</td></div></p><li>item": "loose\n- item",
     "<dl><dt>t<dd>d1<dd>d2</dl>": "t\n  d1\n  d2",
     "<table><tr><td>a<table><tr><td>in<td>ner</table><td>b</table>": "a        b\n\nin  ner",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head><meta charset=utf-8>\n<style>p {}</style>\nHello <b>you</b>": "Hello you",
     "": "",
     "plain < text &": "plain < text &",
 }
