@@ -16,9 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript iframe object svg math datalist title audio video canvas".split())
+UNSEEN = set("head script style template noscript iframe object datalist title audio video canvas".split())
 # What may stand in a head; anything else ends it.
 IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
+# Parts of drawings and formulas that aren't shown.
+UNDRAWN = set("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 # Blocks with an empty line around them, and those on lines of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset hr".split())
 BLOCKS = SPACED | set("html body div section article header footer nav aside main address li dt dd tr caption details summary figcaption legend option center".split())
@@ -90,6 +92,13 @@ class Page(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self.shut({"head"}, set())
 
+    def drawn(self) -> bool:
+        return self.opened["svg"] + self.opened["math"] > 0
+
+    def is_block(self, tag: str) -> bool:
+        """Whether an element stands on lines of its own, as each text of a drawing does."""
+        return tag in BLOCKS or tag == "text" and self.opened["svg"] > 0
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in IN_HEAD:
             self.end_head()
@@ -99,12 +108,13 @@ class Page(HTMLParser):
             tag = "div"  # a cell outside of any table is a block
         given = dict(attrs)
         hidden = bool(self.open and self.open[-1][1]) or tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+        hidden = hidden or tag in UNDRAWN and self.drawn()
         lines = self.lines[-1]
         if not hidden:
             if tag == "br":
                 lines.line = lines.line or [""]
                 lines.end()
-            elif tag in BLOCKS:
+            elif self.is_block(tag):
                 lines.end(tag in SPACED and not (tag in LISTS and self.counts))
         if tag in VOID:
             return
@@ -170,7 +180,7 @@ class Page(HTMLParser):
             for row in aligned(self.tables.pop()):
                 lines.line = [row]
                 lines.end()
-        if tag in BLOCKS:
+        if self.is_block(tag):
             lines.end(tag in SPACED and not (tag in LISTS and len(self.counts) > 1))
         if tag in LISTS:
             self.counts.pop()

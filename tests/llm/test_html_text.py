@@ -20,6 +20,8 @@ PAGES = {
     "<table><tr><td>a<table><tr><td>in<td>ner</table><td>b</table>": "a        b\n\nin  ner",
     "<head><title>T</title><p>Hello": "Hello",
     "<html><head><meta charset=utf-8>\n<style>p {}</style>\nHello <b>you</b>": "Hello you",
+    "<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds": "so x=2 holds",
+    "<svg><title>t</title><defs><text>no</text></defs><text>left</text><path d='M0'/><text>right</text></svg>": "left\nright",
     "": "",
     "plain < text &": "plain < text &",
 }
