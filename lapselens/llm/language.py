@@ -4,7 +4,8 @@ A text becomes a vector of the letter n-grams of its words, weighted by TF-IDF a
 to length one. The texts of one language differ among themselves (short or long, prose or
 lists), so each language has several centroids, found by clustering. A text gets the
 language of the centroid with the highest cosine. It is rejected if it lies farther from
-there than any training text of its kind (short or long): then it is in none of the languages.
+there than nearly all texts of that language and of its kind (short or long) that the
+centroids were not fitted on: then it is in none of the languages.
 
 The model is fitted on at most about ``sample`` labelled texts per language; whole texts
 are used in fitting and in prediction.
@@ -27,8 +28,12 @@ FEATURES = 1 << FEATURES_LOG2
 MIX = {1: (0x9E3779B1,), 2: (0x85EBCA77, 0xC2B2AE3D), 3: (0x27D4EB2F, 0x165667B1, 0xD3A2646D)}
 # Texts of fewer letters than this are short; their vectors are sparse and lie farther out.
 SHORT = 256
-# A text is rejected below this share of the lowest cosine of a training text of its kind.
-REJECT_SHARE = 0.5
+# Share of a language's texts that may be odd: they set no limit and have no centroid of their own.
+ODD = 0.01
+# A new text may lie a little farther out than those: its cosine must reach this share of theirs.
+SLACK = 0.9
+# From this cosine on no text is rejected: names or code may set it apart from very uniform ones.
+NEAR = 0.5
 
 
 @cache
@@ -51,16 +56,16 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, int]:
 
 @dataclass
 class LanguageModel:
-    """Centroids of all languages, and the lowest cosine accepted of short and of long texts."""
+    """Centroids of all languages, and the lowest cosines that each accepts of short and of long texts."""
 
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    lowest: tuple[float, float] = (0.0, 0.0)
+    lowest: tuple[tuple[float, float], ...] = ()
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.idf
-        return weighted / max(np.linalg.norm(weighted), 1e-12)
+        return weighted / np.maximum(np.linalg.norm(weighted, axis=-1, keepdims=True), 1e-12)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine with its nearest centroid, and whether the text is rejected."""
@@ -70,7 +75,7 @@ class LanguageModel:
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
         score = float(min(max(near[best], 0.0), 1.0))
-        return self.languages[best], score, score < self.lowest[letters >= SHORT]
+        return self.languages[best], score, score < self.lowest[best][letters >= SHORT]
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample: int = 600, clusters: int = 4) -> LanguageModel:
@@ -103,6 +108,42 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
 def _fit_sample(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     if rows.empty:
         return LanguageModel(np.ones(FEATURES), [], np.zeros((0, FEATURES)))
+    model = _fit_centroids(rows, clusters)
+    limits = _limits(rows, clusters)
+    model.lowest = tuple(limits[lang] for lang in model.languages)
+    return model
+
+
+def _limits(rows: pd.DataFrame, clusters: int) -> dict[str, tuple[float, float]]:
+    """By language, the lowest cosines accepted of short and of long texts.
+
+    Each half of the texts is compared with centroids of the other half, as new texts will
+    be. Texts that lie nearer to another language than their label's don't count.
+    """
+    languages, labels = sorted(set(rows["lang"])), rows["lang"].to_numpy()
+    near = np.zeros((len(rows), len(languages)))
+    for half in (0, 1) if len(rows) > 1 else ():
+        model = _fit_centroids(rows.iloc[1 - half :: 2], clusters)
+        cosines = model.vector(np.stack(list(rows["counts"].iloc[half::2])).astype(np.float32)) @ model.centroids.T
+        for k, lang in enumerate(languages):
+            near[half::2, k] = cosines[:, np.array(model.languages) == lang].max(1, initial=0.0)
+    best, long = near.argmax(1), rows["letters"].to_numpy() >= SHORT
+    limits = {}
+    for k, lang in enumerate(languages):
+        both = []
+        for kind in (~long, long):
+            own = near[kind & (labels == lang) & (best == k), k]
+            both.append(min(NEAR, SLACK * float(np.quantile(own, ODD))) if len(own) else None)
+        # Without training texts of a kind, the other kind's limit serves, halved for short texts.
+        short_limit, long_limit = both
+        limits[lang] = (
+            (long_limit or 0.0) / 2 if short_limit is None else short_limit,
+            (short_limit or 0.0) if long_limit is None else long_limit,
+        )
+    return limits
+
+
+def _fit_centroids(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     vectors = np.stack(list(rows["counts"])).astype(np.float32)
     idf = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(0))) + 1).astype(np.float32)
     vectors = np.log1p(vectors, out=vectors)
@@ -116,13 +157,10 @@ def _fit_sample(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     near = vectors @ centroids.T
     own = near.argmax(1)
     agree = np.array([(labels[own == k] == names[k]).mean() if (own == k).any() else 0.0 for k in range(len(names))])
-    kept = agree >= 0.5
+    share = np.array([(own == k).sum() / (labels == names[k]).sum() for k in range(len(names))])
+    kept = (agree >= 0.5) & (share > ODD)
     kept |= ~np.isin(names, names[kept]) & (agree == [agree[names == n].max() for n in names])
-    cosines, letters = near[:, kept].max(1), rows["letters"].to_numpy()
-    short, long = (REJECT_SHARE * float(cosines[part].min()) if part.any() else None for part in (letters < SHORT, letters >= SHORT))
-    # Without training texts of a kind, the other kind's limit serves, halved for short texts.
-    lowest = (long / 2 if short is None else short, short if long is None else long)
-    return LanguageModel(idf, names[kept].tolist(), centroids[kept], lowest)
+    return LanguageModel(idf, names[kept].tolist(), centroids[kept])
 
 
 def _spherical_means(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:

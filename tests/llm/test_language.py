@@ -31,6 +31,17 @@ def test_held_out_texts_and_rejection(spark):
     assert all(found[i]["rejected"] and found[i]["score"] == 0 for i in range(3)) and 0 < found[3]["score"] <= 1
 
 
+def test_unlabelled_language_with_the_same_letters(spark):
+    rng = random.Random(9)
+    # Made-up languages that share their alphabet and some syllables; one odd text has a wrong label.
+    sounds = {"dd": "ka lo mi tu re sa".split(), "ee": "kal om it ut er sa".split(), "ff": "ark ol imo tur se sa".split()}
+    text = lambda lang: " ".join("".join(rng.choice(sounds[lang]) for _ in range(rng.randrange(1, 4))) for _ in range(rng.choice([100, 300])))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["dd", "ee"] * 150)] + [(900, text("ff"), "dd")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sum(model.predict(text("ff"))[2] for _ in range(100)) >= 95
+    assert sum(model.predict(text(lang))[2] for lang in ["dd", "ee"] * 50) <= 2
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None), (2, None, "aa")], "doc_id bigint, text string, lang string")
     assert language.fit(docs).predict("text") == ("und", 0.0, True)
