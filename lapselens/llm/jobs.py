@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, html_text, language, multi_index, packing, secret_scan, sharding, simhash
+from lapselens.llm import decontaminate, html_text, language, multi_index, packing, personal_data, secret_scan, sharding, simhash
 from lapselens.llm.scratch import Scratch
 
 
@@ -48,6 +48,14 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where personal data stand in every document; the counts and the digest cover the standard forms only."""
+    found = personal_data.find_personal_data(_table(spark, tables, "documents"))
+    counts = [F.expr(f"size(filter(standard, s -> s.kind = {i}))").cast("bigint").alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    digest = F.sha2(personal_data.written(F.col("standard")), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.written(F.concat("standard", "added")).alias("spans"))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Forty shards of about equal size, with each document's place in its shard."""
     placed = sharding.shard_by_bytes(_table(spark, tables, "documents"), shards=40)
