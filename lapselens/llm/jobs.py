@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, html_text, language, multi_index, packing, personal_data, secret_scan, sharding, simhash
+from lapselens.llm import decontaminate, html_text, language, multi_index, packing, personal_data, secret_scan, sharding, simhash, whitening
 from lapselens.llm.scratch import Scratch
 
 
@@ -27,6 +27,12 @@ def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
     return multi_index.near_duplicate_vectors(_table(spark, tables, "embeddings"), min_cosine=0.95)
 
 
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    whitened = whitening.whitened_vectors(_table(spark, tables, "embeddings"), components=4)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
 # A quarter of the documents is held out: it never teaches the language model.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
