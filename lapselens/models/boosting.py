@@ -2,116 +2,266 @@
 
 The model starts from a constant (the train mean, or the log odds) and adds one small tree
 per round, fitted to what is left and weighted by the learning rate. After every round the
-validation loss is taken; fitting stops when ``patience`` rounds brought no improvement, and
-the trees up to the best round are kept. Values are binned once, before the first round.
-
-Thousands of rounds, each with several passes, would spend their time on starting jobs. So
-the trees are fitted on at most about ``fit_rows`` rows of each split, chosen by a hash of
-their features; scoring is a Spark job over all rows.
+loss is taken over all rows of both splits; fitting stops when ``patience`` rounds brought
+no improvement of the validation loss, and the trees up to the best round are kept.
+
+Trees split at quantiles of the train rows. A tree grows level by level: every task sums
+gradients by node, column and quantile over its own rows, and the best split of each node
+is read from the sum over all tasks. With a leaf limit the most useful splits stay, which
+are those that growing the best leaf first would make.
+
+Rows are held in blocks of up to ``BLOCK_ROWS``. The rows of one block need no summing
+across tasks, so a single task runs all rounds. With more blocks every level is a Spark job
+that returns histograms, and the blocks stay on the executors with their scores. Both
+ways run the same code and give the same trees.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+import pickle
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+BLOCK_ROWS = 250_000
+# Rounds after which scores are taken anew from the stored rows, so that no lineage grows.
+FRESH_ROUNDS = 50
+# Gains that differ by less than this share are equal: sums depend on the order of their parts.
+EQUAL = 1e-9
+# Accuracy of the quantiles at which columns are cut; exact for up to half as many rows.
+QUANTILE_ACCURACY = 100_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """``max_leaves`` and ``max_depth`` limit a tree (None: no limit); ``leaf_penalty`` is an L1 penalty on leaf values."""
+
     step_size: float
-    max_depth: int
+    max_depth: int | None
     row_share: float = 1.0
     column_share: float = 1.0
     max_bins: int = 32
     max_iter: int = 1000
     patience: int = 100
     seed: int = 42
-    fit_rows: int = 20_000
+    max_leaves: int | None = None
+    leaf_penalty: float = 0.0
+
+
+# The CLV regressor, the depth-limited churn classifier, and the leaf-limited one.
+CLV_SETTINGS = BoostingSettings(0.01, 8, 0.7, 0.9, 512, max_iter=5000, patience=1000, max_leaves=128)
+CHURN_SETTINGS = BoostingSettings(0.01, 4, 0.6, 0.6, 256, max_iter=15_000, patience=100, leaf_penalty=1.0)
+CHURN_HISTORY_SETTINGS = BoostingSettings(0.001, None, 1.0, 0.6, 255, max_iter=15_000, patience=100, max_leaves=40)
+
+
+@dataclass
+class Tree:
+    """Nodes from the root on. Node i is a leaf if its feature is -1; else its children are left[i] and the next one."""
 
+    feature: list[int] = field(default_factory=lambda: [-1])
+    cut: list[float] = field(default_factory=lambda: [0])
+    value: list[float] = field(default_factory=lambda: [0.0])
+    left: list[int] = field(default_factory=lambda: [0])
 
-# The CLV regressor, the depth-limited churn classifier, and the second churn classifier.
-CLV_SETTINGS = BoostingSettings(0.01, 8, 0.7, 0.9, 512, max_iter=5000, patience=1000)
-CHURN_SETTINGS = BoostingSettings(0.01, 4, 0.6, 0.6, 32, max_iter=15_000, patience=100)
-CHURN_HISTORY_SETTINGS = BoostingSettings(0.001, 5, 1.0, 0.6, 32, max_iter=15_000, patience=100)
+    def split(self, node: int, feature: int, cut: float, values: tuple[float, float]) -> int:
+        """Turn a leaf into a split and return its left child."""
+        self.feature[node], self.cut[node], self.left[node] = feature, cut, len(self.feature)
+        for part, new in ((self.feature, (-1, -1)), (self.cut, (0, 0)), (self.value, values), (self.left, (0, 0))):
+            part.extend(new)
+        return self.left[node]
+
+    def compact(self) -> "Tree":
+        """The tree without nodes that can't be reached any more."""
+        kept = Tree(value=[self.value[0]])
+        nodes = [(0, 0)]
+        for old, new in nodes:
+            if self.feature[old] >= 0:
+                child = self.left[old]
+                at = kept.split(new, self.feature[old], self.cut[old], (self.value[child], self.value[child + 1]))
+                nodes += [(child, at), (child + 1, at + 1)]
+        return kept
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        return _leaves(x, *(np.array(part) for part in (self.feature, self.cut, self.left)))
 
 
 @dataclass(frozen=True)
 class Trees:
-    """A start value and complete binary trees; the children of node i are 2i + 1 and 2i + 2.
-
-    Row r of ``feature``, ``cut`` and ``value`` is tree r; values are already weighted.
-    """
+    """A start value and trees; row r of each array is tree r (see :class:`Tree`). Values are already weighted."""
 
     features: tuple[str, ...]
     start: float
     feature: np.ndarray
     cut: np.ndarray
     value: np.ndarray
+    left: np.ndarray
 
     def score(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.start)
-        for feature, cut, value in zip(self.feature, self.cut, self.value):
-            total += value[_leaves(x, feature, cut)]
+        for feature, cut, value, left in zip(self.feature, self.cut, self.value, self.left):
+            total += value[_leaves(x, feature, cut, left)]
         return total
 
 
-def _leaves(x: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    """The node where each row ends; nodes with feature -1 are leaves."""
+def _leaves(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The node where each row ends."""
     node, rows = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
-    for _ in range(int(len(feature) + 1).bit_length() - 2):
-        split = feature[node]
-        node = np.where(split >= 0, 2 * node + 1 + (x[rows, split] > cut[node]), node)
+    while len(rows := rows[feature[node[rows]] >= 0]):
+        at = node[rows]
+        node[rows] = left[at] + (x[rows, feature[at]] > cut[at])
     return node
 
 
-def _grow(codes: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, edges: list[np.ndarray], columns: np.ndarray, depth: int):
-    """One tree: at each node the split that leaves the least loss, level by level."""
-    size, bins = 2 ** (depth + 1) - 1, max(len(e) for e in edges) + 1
-    feature, cut, value = np.full(size, -1), np.zeros(size), np.zeros(size)
-    node = np.zeros(len(codes), dtype=np.int64)
-    rows = np.arange(len(codes))
-    for level in range(depth + 1):
-        open_nodes, place = np.unique(node[rows], return_inverse=True)
-        g, h = np.bincount(place, gradient[rows]), np.bincount(place, hessian[rows])
-        value[open_nodes] = g / np.maximum(h, 1e-9)
-        if level == depth:
-            break
-        cell = ((place[:, None] * len(columns) + np.arange(len(columns))) * bins + codes[rows][:, columns]).ravel()
-        shape = (len(open_nodes), len(columns), bins)
-        left_g, left_h = (
-            np.bincount(cell, np.repeat(w[rows], len(columns)), minlength=math.prod(shape)).reshape(shape).cumsum(2) for w in (gradient, hessian)
-        )
-        right_g, right_h = g[:, None, None] - left_g, h[:, None, None] - left_h
-        possible = (left_h > 1e-9) & (right_h > 1e-9)
-        gain = np.where(possible, left_g**2 / np.maximum(left_h, 1e-9) + right_g**2 / np.maximum(right_h, 1e-9), -np.inf).reshape(len(open_nodes), -1)
-        best = gain.argmax(1)
-        useful = gain[np.arange(len(best)), best] > g**2 / np.maximum(h, 1e-9) + 1e-12
-        column, code = columns[best // bins], best % bins
-        for n, c, k in zip(open_nodes[useful], column[useful], code[useful]):
-            feature[n], cut[n] = c, edges[c][k]
-        rows = rows[useful[place]]
-        if not len(rows):
+@dataclass
+class Block:
+    """Rows of one task: the quantile that each value lies in, the label, a hash, the split and the current score."""
+
+    codes: np.ndarray
+    y: np.ndarray
+    key: np.ndarray
+    held_out: np.ndarray
+    score: np.ndarray
+
+    def slopes(self, kind: str) -> tuple[np.ndarray, np.ndarray]:
+        if kind == "regressor":
+            return self.y - self.score, np.ones(len(self.y))
+        p = 1 / (1 + np.exp(-self.score))
+        return self.y - p, p * (1 - p)
+
+    def drawn(self, turn: int, share: float) -> np.ndarray:
+        """Train rows that take part in a round. The draw depends on the rows, not on their order or place."""
+        if share >= 1:
+            return ~self.held_out
+        mixed = (self.key + np.uint64(turn * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+        return ~self.held_out & ((mixed >> np.uint64(11)) < share * 2.0**53)
+
+    def histogram(self, kind: str, tree: Tree, level: list[int], columns: np.ndarray, bins: int, turn: int, share: float) -> np.ndarray:
+        """Sums of both slopes by node of ``level``, column and quantile."""
+        place = np.full(len(tree.feature), -1)
+        place[level] = np.arange(len(level))
+        rows = np.nonzero(self.drawn(turn, share))[0]
+        at = place[tree.leaves(self.codes[rows])]
+        rows, at = rows[at >= 0], at[at >= 0]
+        shape = (len(level), len(columns), bins)
+        cell = ((at[:, None] * len(columns) + np.arange(len(columns))) * bins + self.codes[rows][:, columns]).ravel()
+        return np.stack([np.bincount(cell, np.repeat(w[rows], len(columns)), minlength=math.prod(shape)).reshape(shape) for w in self.slopes(kind)])
+
+    def grown(self, trees: list[Tree]) -> "Block":
+        return Block(self.codes, self.y, self.key, self.held_out, self.score + sum(np.array(t.value)[t.leaves(self.codes)] for t in trees))
+
+    def losses(self, kind: str) -> np.ndarray:
+        """Summed squared error or log loss of the train and of the validation rows."""
+        each = (self.y - self.score) ** 2 if kind == "regressor" else np.logaddexp(0, self.score) - self.y * self.score
+        return np.array([each[~self.held_out].sum(), each[self.held_out].sum()])
+
+    def sizes(self) -> np.ndarray:
+        return np.array([(~self.held_out).sum(), self.held_out.sum(), self.y[~self.held_out].sum()], dtype=float)
+
+
+class OneBlock:
+    """All rows in the memory of this process."""
+
+    def __init__(self, block: Block):
+        self.block = block
+
+    def total(self, part) -> np.ndarray:
+        return part(self.block)
+
+    def grow(self, trees: list[Tree]) -> None:
+        self.block = self.block.grown(trees[-1:])
+
+
+class ManyBlocks:
+    """Blocks on the executors. A lost one is made anew from the stored rows and the trees so far."""
+
+    def __init__(self, stored):
+        self.stored = stored
+        self.now = stored.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def total(self, part) -> np.ndarray:
+        return self.now.map(part).treeReduce(np.add)
+
+    def grow(self, trees: list[Tree]) -> None:
+        fresh = len(trees) % FRESH_ROUNDS == 0
+        new, before = list(trees if fresh else trees[-1:]), self.now
+        self.now = (self.stored if fresh else before).map(lambda b: b.grown(new)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.now.count()
+        if before is not self.stored:
+            before.unpersist()
+
+
+def _shrunk(g: np.ndarray, penalty: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - penalty, 0)
+
+
+def _grow(rows, kind: str, settings: BoostingSettings, columns: np.ndarray, bins: int, turn: int) -> Tree:
+    """One tree of the splits that leave the least loss; cuts are places of quantiles."""
+    tree, level, depth, share = Tree(), [0], 0, settings.row_share
+    # What a split is worth: its gain, or that of the least useful split above it.
+    worth: dict[int, float] = {}
+    above = {0: math.inf}
+    while level and (settings.max_depth is None or depth < settings.max_depth):
+        g, h = rows.total(lambda b: b.histogram(kind, tree, level, columns, bins, turn, share))
+        if depth == 0 and not h.any():
+            share = 1.0  # no row was drawn
+            g, h = rows.total(lambda b: b.histogram(kind, tree, level, columns, bins, turn, share))
+        left_g, left_h = g.cumsum(2), h.cumsum(2)
+        all_g, all_h = left_g[:, :1, -1:], left_h[:, :1, -1:]
+        if depth == 0:
+            tree.value[0] = float(settings.step_size * _shrunk(all_g, settings.leaf_penalty)[0, 0, 0] / max(all_h[0, 0, 0], 1e-9))
+        right_g, right_h = all_g - left_g, all_h - left_h
+        use = lambda g, h: _shrunk(g, settings.leaf_penalty) ** 2 / np.maximum(h, 1e-9)
+        gain = use(left_g, left_h) + use(right_g, right_h)
+        gain = np.where((left_h > 1e-9) & (right_h > 1e-9), gain - use(all_g, all_h), -np.inf).reshape(len(level), -1)
+        least = 1e-12 + EQUAL * use(all_g, all_h).ravel()
+        top = gain.max(1)
+        children = []
+        for i, node in enumerate(level):
+            if top[i] > least[i]:
+                at = int((gain[i] >= top[i] * (1 - EQUAL)).argmax())
+                column, code = divmod(at, bins)
+                sums = ((left_g[i, column, code], left_h[i, column, code]), (right_g[i, column, code], right_h[i, column, code]))
+                values = tuple(float(settings.step_size * _shrunk(g, settings.leaf_penalty) / h) for g, h in sums)
+                worth[node] = min(above[node], float(top[i]))
+                child = tree.split(node, int(columns[column]), code, values)
+                above[child] = above[child + 1] = worth[node]
+                children.append((node, child))
+        if settings.max_leaves and len(worth) >= settings.max_leaves:
+            for node in sorted(worth, key=lambda n: (-worth[n], n))[settings.max_leaves - 1 :]:
+                tree.feature[node] = -1
+                del worth[node]
+        level = [c for node, child in children if node in worth for c in (child, child + 1)]
+        depth += 1
+    return tree.compact()
+
+
+def _boost(rows, kind: str, settings: BoostingSettings, n_columns: int, bins: int) -> tuple[list[Tree], list[np.ndarray], int, str]:
+    """Trees, both losses of every round, the best round and what ended the fit."""
+    sizes = rows.total(Block.sizes)[:2]
+    random = np.random.default_rng(settings.seed)
+    trees, curve, best, ended_by = [], [], 0, "limit"
+    for turn in range(1, settings.max_iter + 1):
+        columns = np.sort(random.choice(n_columns, max(1, round(settings.column_share * n_columns)), replace=False))
+        trees.append(_grow(rows, kind, settings, columns, bins, turn + settings.seed))
+        rows.grow(trees)
+        loss = rows.total(lambda b: b.losses(kind)) / sizes
+        curve.append(np.sqrt(loss) if kind == "regressor" else loss)
+        if not best or curve[-1][1] < curve[best - 1][1]:
+            best = turn
+        elif turn - best >= settings.patience:
+            ended_by = "patience"
             break
-        place = place[useful[place]]
-        node[rows] = 2 * node[rows] + 1 + (codes[rows, column[place]] > code[place])
-    return feature, cut, value
-
-
-def _loss(kind: str, y: np.ndarray, score: np.ndarray) -> float:
-    """RMSE of the regressor, log loss of the classifier."""
-    if not len(y):
-        return math.nan
-    if kind == "regressor":
-        return float(np.sqrt(np.mean((y - score) ** 2)))
-    return float(np.mean(np.logaddexp(0, score) - y * score))
+    return trees, curve, best, ended_by
 
 
 @dataclass(frozen=True)
@@ -130,51 +280,75 @@ class BoostedFit:
         return df.withColumns({"best_round": F.lit(self.best_round), "ended_by": F.lit(self.ended_by)})
 
 
-def _sample(df: DataFrame, features: list[str], label: str, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    share = min(1.0, bound / max(1, df.count()))
-    chosen = df.where(F.pmod(F.xxhash64(*features, label), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select(*features, F.col(label).cast("double").alias("_y")).toPandas().sort_values([*features, "_y"], kind="stable")
-    return rows[features].to_numpy(dtype=float), rows["_y"].to_numpy(dtype=float)
+def _blocks(edges: list[np.ndarray], start: float):
+    """Gather the rows of a task into blocks."""
+
+    def gathered(batches):
+        parts, size = [], 0
+        for rows in batches:
+            x = rows.iloc[:, 3:].to_numpy(dtype=float)
+            codes = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], axis=1).astype(np.int16)
+            y = rows["_y"].to_numpy(dtype=float)
+            parts.append((codes, y, rows["_key"].to_numpy().view(np.uint64), rows["_held_out"].to_numpy(dtype=bool), np.full(len(y), start)))
+            size += len(y)
+            if size >= BLOCK_ROWS:
+                yield Block(*map(np.concatenate, zip(*parts)))
+                parts, size = [], 0
+        if parts:
+            yield Block(*map(np.concatenate, zip(*parts)))
+
+    return gathered
 
 
 def fit_early_stopped(
     kind: str, train: DataFrame, validation: DataFrame, features: list[str], label: str, settings: BoostingSettings
 ) -> BoostedFit:
     """Add trees until the validation loss stops improving; keep those up to the best round."""
-    x, y = _sample(train, features, label, settings.fit_rows)
-    vx, vy = _sample(validation, features, label, settings.fit_rows)
-    if not len(y) or not len(vy):
+    columns = [F.col(c).cast("double").alias(c) for c in features]
+    chosen = lambda df, held_out: df.select(
+        F.col(label).cast("double").alias("_y"), F.xxhash64(*features, label).alias("_key"), F.lit(held_out).alias("_held_out"), *columns
+    )
+    places = [i / settings.max_bins for i in range(1, settings.max_bins)]
+    cuts = [F.percentile_approx(c, places, QUANTILE_ACCURACY).alias(f"q{i}") for i, c in enumerate(features)]
+    known = chosen(train, False).agg(F.count("*").alias("n"), F.avg("_y").alias("mean"), *cuts).first()
+    held_out = validation.count()
+    if not known["n"] or not held_out:
         raise ValueError("boosted trees need train and validation rows")
-    mean = float(y.mean())
-    share = min(max(mean, 1e-6), 1 - 1e-6)
-    start = mean if kind == "regressor" else math.log(share / (1 - share))
-    edges = [np.unique(np.quantile(c, np.linspace(0, 1, settings.max_bins + 1)[1:-1], method="lower")) for c in x.T]
-    codes = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], axis=1)
-
-    random = np.random.default_rng(settings.seed)
-    score, vscore = np.full(len(y), start), np.full(len(vy), start)
-    trees, curves, best, ended_by = [], ([], []), 0, "limit"
-    for turn in range(1, settings.max_iter + 1):
-        p = 1 / (1 + np.exp(-score))
-        gradient, hessian = (y - score, np.ones(len(y))) if kind == "regressor" else (y - p, p * (1 - p))
-        rows = np.nonzero(random.random(len(y)) < settings.row_share)[0]
-        rows = rows if len(rows) else np.arange(len(y))
-        columns = np.sort(random.choice(len(features), max(1, round(settings.column_share * len(features))), replace=False))
-        feature, cut, value = _grow(codes[rows], gradient[rows], hessian[rows], edges, columns, settings.max_depth)
-        value *= settings.step_size
-        trees.append((feature, cut, value))
-        score += value[_leaves(x, feature, cut)]
-        vscore += value[_leaves(vx, feature, cut)]
-        curves[0].append(_loss(kind, y, score))
-        curves[1].append(_loss(kind, vy, vscore))
-        if not best or curves[1][-1] < curves[1][best - 1]:
-            best = turn
-        elif turn - best >= settings.patience:
-            ended_by = "patience"
-            break
-    log.info("boosting: best round %d of %d, ended by %s (validation loss %.6f)", best, len(trees), ended_by, curves[1][best - 1])
-    kept = [np.stack(part) for part in zip(*trees[:best])]
-    return BoostedFit(Trees(tuple(features), start, *kept), best, ended_by, tuple(curves[0]), tuple(curves[1]))
+    share = min(max(known["mean"], 1e-6), 1 - 1e-6)
+    start = known["mean"] if kind == "regressor" else math.log(share / (1 - share))
+    edges = [np.unique(known[f"q{i}"]) for i in range(len(features))]
+    bins = max(map(len, edges)) + 1
+
+    both = chosen(train, False).unionByName(chosen(validation, True))
+    tasks = -(-(known["n"] + held_out) // BLOCK_ROWS)
+    gathered = _blocks(edges, start)
+    if tasks == 1:
+
+        def fitted(batches):
+            whole = reduce(lambda a, b: Block(*(np.concatenate(p) for p in zip(vars(a).values(), vars(b).values()))), gathered(batches))
+            yield pd.DataFrame({"fit": [pickle.dumps(_boost(OneBlock(whole), kind, settings, len(features), bins))]})
+
+        trees, curve, best, ended_by = pickle.loads(both.repartition(1).mapInPandas(fitted, "fit binary").first()["fit"])
+    else:
+        stored = both.repartition(tasks).mapInPandas(lambda batches: (pd.DataFrame({"b": [pickle.dumps(b)]}) for b in gathered(batches)), "b binary")
+        rows = ManyBlocks(stored.rdd.map(lambda r: pickle.loads(r["b"])))
+        trees, curve, best, ended_by = _boost(rows, kind, settings, len(features), bins)
+        rows.now.unpersist()
+        rows.stored.unpersist()
+    train_curve, validation_curve = (tuple(float(v) for v in losses) for losses in zip(*curve))
+    log.info("boosting: best round %d of %d, ended by %s (validation loss %.6f)", best, len(trees), ended_by, validation_curve[best - 1])
+    return BoostedFit(_model(tuple(features), start, trees[:best], edges), best, ended_by, train_curve, validation_curve)
+
+
+def _model(features: tuple[str, ...], start: float, trees: list[Tree], edges: list[np.ndarray]) -> Trees:
+    """The trees in arrays, with values for cuts instead of places of quantiles."""
+    shape = (len(trees), max(len(t.feature) for t in trees))
+    feature, cut, value, left = np.full(shape, -1), np.zeros(shape), np.zeros(shape), np.zeros(shape, dtype=int)
+    for i, t in enumerate(trees):
+        n = len(t.feature)
+        feature[i, :n], value[i, :n], left[i, :n] = t.feature, t.value, t.left
+        cut[i, :n] = [edges[f][int(c)] if f >= 0 else 0.0 for f, c in zip(t.feature, t.cut)]
+    return Trees(features, start, feature, cut, value, left)
 
 
 def predict(model: Trees, df: DataFrame, keep: list[str], name: str, kind: str) -> DataFrame:
@@ -190,12 +364,13 @@ def predict(model: Trees, df: DataFrame, keep: list[str], name: str, kind: str)
 
 def save(model: Trees, path: str) -> None:
     """One row per tree; row 0 holds the start value and the feature names."""
-    rows = [(0, [], [], [model.start], list(model.features))]
-    rows += [(i, f.tolist(), c.tolist(), v.tolist(), None) for i, (f, c, v) in enumerate(zip(model.feature, model.cut, model.value), start=1)]
-    schema = "tree INT, feature ARRAY<INT>, cut ARRAY<DOUBLE>, value ARRAY<DOUBLE>, names ARRAY<STRING>"
+    parts = (model.feature, model.cut, model.value, model.left)
+    rows = [(0, [], [], [model.start], [], list(model.features))]
+    rows += [(i, *(p.tolist() for p in tree), None) for i, tree in enumerate(zip(*parts), start=1)]
+    schema = "tree INT, feature ARRAY<INT>, cut ARRAY<DOUBLE>, value ARRAY<DOUBLE>, left ARRAY<INT>, names ARRAY<STRING>"
     SparkSession.active().createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load(path: str) -> Trees:
     first, *trees = SparkSession.active().read.parquet(path).orderBy("tree").collect()
-    return Trees(tuple(first["names"]), first["value"][0], *(np.array([t[part] for t in trees]) for part in ("feature", "cut", "value")))
+    return Trees(tuple(first["names"]), first["value"][0], *(np.array([t[part] for t in trees]) for part in ("feature", "cut", "value", "left")))

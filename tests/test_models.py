@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapselens.models import boosting, logistic
 from lapselens.models.ranker import RankerWeights, fit_ranker, pair_objective_at
@@ -86,7 +87,7 @@ def test_every_tree_is_shrunk(spark, data):
     fit = boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", boosting.BoostingSettings(0.01, 2, max_iter=1))
     assert fit.model.start == pytest.approx(y.mean()) and fit.ended_by == "limit"
     # One tree moves each row by a hundredth of its leaf's mean residual.
-    leaf = boosting._leaves(x, fit.model.feature[0], fit.model.cut[0])
+    leaf = boosting._leaves(x, fit.model.feature[0], fit.model.cut[0], fit.model.left[0])
     for n in np.unique(leaf):
         assert fit.model.value[0][n] == pytest.approx(0.01 * (y[leaf == n] - y.mean()).mean())
 
@@ -118,3 +119,61 @@ def test_classifier_loss_is_binary_log_loss(spark, data):
     probs = boosting.predict(fit.model, df, ["label"], "p", "classifier").collect()
     manual = np.mean([-(r["label"] * math.log(r["p"]) + (1 - r["label"]) * math.log(1 - r["p"])) for r in probs])
     assert fit.train_curve[-1] == pytest.approx(manual, rel=1e-6)
+
+
+@pytest.mark.parametrize("kind", ["regressor", "classifier"])
+def test_one_task_and_many_give_the_same_trees(spark, monkeypatch, kind):
+    rows = spark.range(24_000).select("id", *[((F.xxhash64("id", F.lit(c)) % 100_000) / 1000).alias(c) for c in FEATURES])
+    signal = F.col("x1") * 2 - F.abs("x2") + F.col("x3") * F.col("x1") / 50
+    df = rows.withColumn("label", signal if kind == "regressor" else (signal > 0).cast("double"))
+    train, held = df.where("id % 4 <> 0"), df.where("id % 4 = 0")
+    settings = boosting.BoostingSettings(0.3, 5, 0.7, 0.7, 64, max_iter=4, max_leaves=12, leaf_penalty=0.5)
+    monkeypatch.setattr(boosting, "FRESH_ROUNDS", 3)
+    one = boosting.fit_early_stopped(kind, train, held, FEATURES, "label", settings)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)  # sixteen blocks
+    many = boosting.fit_early_stopped(kind, train.repartition(7), held, FEATURES, "label", settings)
+    assert (one.model.feature == many.model.feature).all() and (one.model.cut == many.model.cut).all()
+    assert np.allclose(one.model.value, many.model.value) and max((one.model.feature >= 0).sum(1)) == 11
+    # Both curves cover every row of their split.
+    for fit in (one, many):
+        for part, curve in ((train, fit.train_curve), (held, fit.validation_curve)):
+            p = np.array(boosting.predict(fit.model, part, ["label"], "p", kind).collect(), dtype=float)
+            error = np.sqrt(np.mean((p[:, 0] - p[:, 1]) ** 2)) if kind == "regressor" else -np.mean(np.log(np.abs(1 - p[:, 0] - p[:, 1])))
+            assert fit.best_round == 4 and curve[-1] == pytest.approx(error)
+
+
+def _best_first(x, g, h, leaves):
+    """Split the leaf with the largest gain until there are ``leaves``; returns groups of rows."""
+
+    def best(rows):
+        use = lambda r: g[r].sum() ** 2 / h[r].sum()
+        found = [(use(rows[x[rows, j] <= c]) + use(rows[x[rows, j] > c]) - use(rows), j, c) for j in range(x.shape[1]) for c in np.unique(x[rows, j])[:-1]]
+        return max(found, default=(-1, 0, 0))
+
+    parts = [np.arange(len(x))]
+    while len(parts) < leaves:
+        gain, i = max((best(p)[0], i) for i, p in enumerate(parts))
+        rows = parts.pop(i)
+        _, j, c = best(rows)
+        parts += [rows[x[rows, j] <= c], rows[x[rows, j] > c]]
+    return {frozenset(p.tolist()) for p in parts}
+
+
+@pytest.mark.parametrize("leaves", [2, 5, 9, 20])
+def test_leaf_limit_keeps_the_splits_of_best_first_growth(spark, data, leaves):
+    df, x, y = data
+    settings = boosting.BoostingSettings(1.0, None, max_bins=500, max_iter=1, max_leaves=leaves)
+    model = boosting.fit_early_stopped("regressor", df.withColumn("target", F.col("x1") * F.col("x2")), df.withColumn("target", F.lit(0.0)), FEATURES, "target", settings).model
+    leaf = boosting._leaves(x, model.feature[0], model.cut[0], model.left[0])
+    target = x[:, 0] * x[:, 1]
+    assert {frozenset(np.nonzero(leaf == n)[0].tolist()) for n in np.unique(leaf)} == _best_first(x, target - target.mean(), np.ones(len(x)), leaves)
+
+
+def test_penalty_shrinks_leaves_towards_zero(spark):
+    # Labels 0, 0, 0, 1, 1, 1: p is 0.5, so each side has a summed gradient of 1.5 and a curvature of 0.75.
+    df = spark.createDataFrame([(float(i), float(i > 2)) for i in range(6)], "x double, label double")
+    for penalty, value in ((0.0, 2.0), (1.0, (1.5 - 1.0) / 0.75), (1.5, 0.0)):
+        settings = boosting.BoostingSettings(1.0, 1, max_iter=1, leaf_penalty=penalty)
+        model = boosting.fit_early_stopped("classifier", df, df, ["x"], "label", settings).model
+        scores = model.score(np.arange(6.0)[:, None])
+        assert scores == pytest.approx([-value] * 3 + [value] * 3)
