@@ -81,11 +81,14 @@ def lagged_features(
     roles: Roles = Roles(),
     bounds: Bounds | None = None,
     receipts: DataFrame | None = None,
+    whole_look_back: bool = False,
 ) -> DataFrame:
     """Recent receipts and spend per (snapshot, customer).
 
     'train': ``hi - (lag + months) < ts <= hi - months`` (the offset taken in
-    one step, so month ends clamp once). 'predict': ``hi - lag < ts <= hi``.
+    one step, so month ends clamp once). 'predict': ``hi - lag < ts <= hi``, but
+    only rows of the predict window (``ts >= lo + months``), which starts later
+    in a log shorter than both together; ``whole_look_back`` takes them all.
     ``events_lag{n}`` counts distinct receipts, ``amount_lag{n}`` sums amounts
     (0 when all are null). One scan serves both snapshots; a row in both
     windows is counted in each. Computed from receipt totals (given or derived
@@ -98,6 +101,8 @@ def lagged_features(
     predict_from = b.hi_minus(horizon.lag)
     in_train = (ts > train_from) & (ts <= train_to)
     in_predict = ts > predict_from
+    if not whole_look_back:
+        in_predict &= ts >= b.lo_plus(horizon.months)
     earliest = F.least(train_from, predict_from)
     tagged = rows.where(ts > earliest).select(
         roles.customer,
@@ -119,10 +124,10 @@ def lagged_features(
 def recent_basket_count(log: DataFrame, horizon: Horizon = Horizon(), roles: Roles = Roles(), bounds: Bounds | None = None) -> DataFrame:
     """Distinct receipts per (snapshot, customer) in the look-back windows."""
     events, _ = lag_columns(horizon)
-    return lagged_features(log, horizon, roles, bounds).select("snapshot", roles.customer, events)
+    return lagged_features(log, horizon, roles, bounds, whole_look_back=True).select("snapshot", roles.customer, events)
 
 
 def recent_amount(log: DataFrame, horizon: Horizon = Horizon(), roles: Roles = Roles(), bounds: Bounds | None = None) -> DataFrame:
     """Spend per (snapshot, customer) in the look-back windows."""
     _, amount = lag_columns(horizon)
-    return lagged_features(log, horizon, roles, bounds).select("snapshot", roles.customer, amount)
+    return lagged_features(log, horizon, roles, bounds, whole_look_back=True).select("snapshot", roles.customer, amount)

@@ -53,7 +53,7 @@ def orders_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Layout version of stored outputs; a change starts new stores instead of resuming old ones.
-STORE_FORMAT = "6"
+STORE_FORMAT = "7"
 
 
 def input_signature(spark: SparkSession, tables_dir: str) -> str:

@@ -21,7 +21,8 @@ from lapselens.operators.correlation import top_correlations as strongest_pairs
 from lapselens.operators.drift import feature_drift as feature_distances
 from lapselens.operators.splits import random_split as seeded_split
 from lapselens.operators.splits import stratified_split as class_split
-from lapselens.plans.jobs import DEFAULT, job_store, merged_log, txn_log
+from lapselens.plans import backtest
+from lapselens.plans.jobs import DEFAULT, job_store, merged_log, monthly_training_panel, txn_log
 from lapselens.plans.modeling import ModelRun
 from lapselens.plans.training import prediction_set
 from lapselens.sources.transactions import bind_log
@@ -218,3 +219,26 @@ def nightly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     change = F.col("churn_probability") - F.col("previous_probability")
     run.store.write("nightly_scores", now.join(before.hint("merge"), run.key, "left").withColumn("change", change))
     return run.store.read("nightly_scores")
+
+
+def _stored_panel(spark: SparkSession, tables_dir: str):
+    """The monthly training panel, written once for the passes that fit on it."""
+    store = job_store(spark, tables_dir, "panel")
+    if not store.exists("panel"):
+        store.write("panel", monthly_training_panel(spark, tables_dir))
+    return store, store.read("panel")
+
+
+def churn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every past month, how well a model of the months before it foresaw who lapsed."""
+    return backtest.churn_backtest(_stored_panel(spark, tables_dir)[1])
+
+
+def tune_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components and penalty of the churn model, chosen by a later month; the chosen model is saved."""
+    store, panel = _stored_panel(spark, tables_dir)
+    settings, model = backtest.tuned_churn_model(panel)
+    if model is not None:
+        store.write("tuned_churn_model", backtest.model_table(panel, model))
+    store.write("tuned_settings", settings)
+    return store.read("tuned_settings")

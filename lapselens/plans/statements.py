@@ -118,7 +118,8 @@ def _windows(months: int) -> str:
   lab AS (SELECT log.* FROM log, bounds WHERE transaction_date > hi - INTERVAL {months} MONTH)"""
 
 
-def _lags(months: int, lag: int) -> str:
+def _lags(months: int, lag: int, whole_look_back: bool = False) -> str:
+    start = "" if whole_look_back else f" AND transaction_date >= lo + INTERVAL {months} MONTH"
     return f"""
   lag_train AS (
     SELECT customer_no, count(DISTINCT basket_id) AS events_lag{lag},
@@ -130,7 +131,7 @@ def _lags(months: int, lag: int) -> str:
   lag_pred AS (
     SELECT customer_no, count(DISTINCT basket_id) AS events_lag{lag},
            coalesce(sum(item_net_amount), 0)::DOUBLE AS amount_lag{lag}
-    FROM log, bounds WHERE transaction_date > hi - INTERVAL {lag} MONTH
+    FROM log, bounds WHERE transaction_date > hi - INTERVAL {lag} MONTH{start}
     GROUP BY customer_no
   )"""
 
@@ -257,14 +258,19 @@ SNAPSHOT_FEATURES_SQL = (
     + "\nSELECT 'history' AS snapshot, * FROM hist_complete UNION ALL SELECT 'predict' AS snapshot, * FROM pred_complete"
 )
 
-LAGGED_FEATURES_SQL = (
-    f"WITH {LOG}, {BOUNDS},{_lags(1, 1)}"
-    + "\nSELECT 'train' AS snapshot, * FROM lag_train UNION ALL SELECT 'predict' AS snapshot, * FROM lag_pred"
-)
 
-RECENT_BASKET_COUNT_SQL = f"SELECT snapshot, customer_no, events_lag1 FROM ({LAGGED_FEATURES_SQL})"
+def _recent(whole_look_back: bool) -> str:
+    return (
+        f"WITH {LOG}, {BOUNDS},{_lags(1, 1, whole_look_back)}"
+        + "\nSELECT 'train' AS snapshot, * FROM lag_train UNION ALL SELECT 'predict' AS snapshot, * FROM lag_pred"
+    )
+
+
+LAGGED_FEATURES_SQL = _recent(False)
+
+RECENT_BASKET_COUNT_SQL = f"SELECT snapshot, customer_no, events_lag1 FROM ({_recent(True)})"
 
-RECENT_AMOUNT_SQL = f"SELECT snapshot, customer_no, amount_lag1 FROM ({LAGGED_FEATURES_SQL})"
+RECENT_AMOUNT_SQL = f"SELECT snapshot, customer_no, amount_lag1 FROM ({_recent(True)})"
 
 _LABELS = f"WITH {LOG}, {BOUNDS},{_windows(1)},{_labels(14)}"
 
