@@ -9,11 +9,19 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lapselens.session import workspace
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows, sent as Arrow data: Python rows would start workers of their own on every executor."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(names)
+    return spark.createDataFrame(pa.table({n: pa.array(list(c)) for n, c in zip(names, columns)}), schema)
+
+
 class Scratch:
     """Parquet tables under a folder that belongs to one run of one operator."""
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapselens.llm.scratch import Scratch
+from lapselens.llm.scratch import Scratch, small_table
 
 
 @dataclass(frozen=True)
@@ -50,20 +50,20 @@ def find_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         between = F.transform(F.split(text, rule.pattern, -1), F.length)
         whole = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length)
         checked = whole if not rule.group else F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
-        parts = F.arrays_zip(between.alias("gap"), whole.alias("size"), checked.alias("checked"))
-
-        def step(state: Column, part: Column) -> Column:
-            start = state["at"] + part["gap"]
-            end = start + F.coalesce(part["size"], F.lit(0))
-            hit = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
-            spans = F.when(part["checked"] >= rule.least, F.concat(state["spans"], hit)).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
-
-        spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        ends = _running(F.zip_with(between, whole, lambda gap, size: gap + F.coalesce(size, F.lit(0))), lambda a, b: a + b)
+        parts = F.filter(F.arrays_zip(ends.alias("end"), whole.alias("size"), checked.alias("checked")), lambda p: p["checked"] >= rule.least)
+        spans = F.transform(parts, lambda p: F.struct((p["end"] - p["size"]).alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end")))
         found.append(F.when(text.rlike(rule.pattern), spans).otherwise(none))
     return F.array_sort(F.concat(*found))
 
 
+def _running(values: Column, merge) -> Column:
+    """Each value of an array merged with all before it, by doubling the reach: no array is copied for each value."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int") - 1)
+    reached = lambda a, step: F.transform(a, lambda x, i: F.coalesce(merge(x, F.get(a, i - F.call_function("shiftleft", F.lit(1), step))), x))
+    return F.aggregate(steps, values, reached)
+
+
 def may_hold(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """False only for texts without any finding: a cheap test before texts are moved."""
     return F.coalesce(text.rlike("|".join(f"(?:{r.pattern})" for r in rules)), F.lit(False))
@@ -83,7 +83,7 @@ def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
     versions = scratch.store(addressed.select("doc_id", "place", "blob"), "versions")
 
     scanned = f"blob binary, rules string, spans array<{FINDING}>"
-    spark.createDataFrame([], scanned).write.mode("append").parquet(ledger)
+    small_table(spark, [], "blob binary").selectExpr("blob", "string(null) AS rules", f"CAST(array() AS array<{FINDING}>) AS spans").write.mode("append").parquet(ledger)
     known = spark.read.schema(scanned).parquet(ledger).where(F.col("rules") == version)
     unseen = versions.groupBy("blob").agg(F.min("place").alias("place")).join(known, "blob", "left_anti")
     # One place is read for each unseen blob. A row may be there more than once.
@@ -92,6 +92,7 @@ def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
     results.write.mode("append").parquet(ledger)
 
     known = spark.read.schema(scanned).parquet(ledger).where(F.col("rules") == version).select("blob", "spans")
+    known = known.dropDuplicates(["blob"])  # two scans at one time may both have added a blob
     return versions.join(known, "blob").select("doc_id", "blob", "spans")
 
 
@@ -101,14 +102,31 @@ def written(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["rank"] + 1), s["start"], s["end"])), ",")
 
 
+# Characters of a text that are cut out at once.
+CHUNK = 4096
+
+
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every finding, or run of overlapping ones, replaced by ``mark``."""
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        clean = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, clean).otherwise(state["out"]).alias("out"))
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        """Characters ``start`` to ``end``, taken from the chunks that hold them."""
+
+        def cut(i: Column) -> Column:
+            first = F.greatest(start - i * CHUNK, F.lit(0))
+            return F.substring(F.get(chunks, i), first + 1, F.greatest(F.least(end - i * CHUNK, F.lit(CHUNK)) - first, F.lit(0)))
+
+        places = F.sequence(F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int"))
+        return F.array_join(F.transform(places, cut), "")
+
+    def joined(given: Column) -> Column:
+        chunks, reach = given["chunks"], given["reach"]
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
+        apart = F.filter(F.transform(spans, lambda s, i: F.struct(before(i).alias("from"), s["start"].alias("to"))), lambda p: p["to"] >= p["from"])
+        clean = F.transform(apart, lambda p: F.concat(between(chunks, p["from"], p["to"]), F.lit(mark)))
+        return F.concat(F.array_join(clean, ""), between(chunks, F.array_max(reach), F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    # A lambda's argument is computed once, however often it is used inside.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)).alias("chunks")
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reach")
+    return F.when(F.size(spans) > 0, F.get(F.transform(F.array(F.struct(chunks, reach)), joined), F.lit(0))).otherwise(text)
