@@ -8,7 +8,8 @@ What comes close is checked word by word: the longest common subsequence must co
 of the item, or a good part of it together with its answer, the item's last sentence.
 
 The benchmark is a query set that is small next to the corpus. It is taken in blocks of at
-most ``BLOCK_ITEMS`` items, each with a latent space of its own and a pass over the documents.
+most ``BLOCK_ITEMS`` items, each with a latent space of its own. Two passes over the
+documents, one that counts words and one that searches, serve ``PASS_BLOCKS`` blocks.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapselens.llm.scratch import Scratch
+from lapselens.llm.scratch import Scratch, small_table
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 RANK = 256
 # No more items than the latent space has dimensions: so each of them lies in it, short ones too.
 BLOCK_ITEMS = RANK
+# Blocks that one pass over the documents searches: bounds the memory of a task.
+PASS_BLOCKS = 20
 # A word in a smaller share of the documents weighs as much as one in this share. Without that
 # bound, the rare words around a copy would outweigh it in a large corpus.
 RAREST = 1e-4
@@ -99,34 +102,51 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col("text")).where("text rlike '\\\\w'")
     schema = LEAK.format(id=texts.schema["doc_id"].dataType.simpleString(), item=items.schema["item_id"].dataType.simpleString())
-    found = spark.createDataFrame([], schema)
-    for block in _blocks(items):
-        found = found.unionByName(texts.mapInPandas(_search(_prepare(scratch, texts, block)), schema))
+    found = small_table(spark, [], "doc_id bigint").selectExpr(*[f"CAST(NULL AS {part.split()[1]}) AS {part.split()[0]}" for part in schema.split(", ")])
+    for number, blocks in enumerate(_passes(items)):
+        found = found.unionByName(texts.mapInPandas(_search(_prepare(scratch, texts, blocks, number)), schema))
     return found
 
 
-def _blocks(items: DataFrame):
-    block = []
+def _passes(items: DataFrame):
+    """Lists of blocks that are searched in one pass."""
+    blocks = [[]]
     for row in items.toLocalIterator():
-        block.append(row)
-        if len(block) == BLOCK_ITEMS:
-            yield block
-            block = []
-    if block:
-        yield block
-
-
-def _prepare(scratch: Scratch, texts: DataFrame, block: list) -> Items:
-    words = [words_of(r["text"]) for r in block]
+        if len(blocks[-1]) == BLOCK_ITEMS:
+            if len(blocks) == PASS_BLOCKS:
+                yield blocks
+                blocks = []
+            blocks.append([])
+        blocks[-1].append(row)
+    if blocks[-1]:
+        yield blocks
+
+
+def _numbered(items: list[list[str]]) -> dict[str, int]:
+    return {w: i + 1 for i, w in enumerate(sorted({w for item in items for w in item}))}
+
+
+def _prepare(scratch: Scratch, texts: DataFrame, blocks: list[list], number: int) -> list[Items]:
+    """Count the words of all blocks in one pass over the documents, then find each block's latent space."""
+    words = [[words_of(r["text"]) for r in block] for block in blocks]
+    everything = _numbered([item for block in words for item in block])
+    n = _document_frequencies(texts, everything)
+    prepared = []
+    for i, (block, own) in enumerate(zip(blocks, words)):
+        vocabulary = _numbered(own)
+        idf = _inverse(n[[0, *(everything[w] for w in vocabulary)]])
+        prepared.append(_latent(scratch, block, own, vocabulary, idf, f"items-{number}-{i}"))
+    return prepared
+
+
+def _latent(scratch: Scratch, block: list, words: list[list[str]], vocabulary: dict[str, int], idf: np.ndarray, name: str) -> Items:
     answers = [words_of([s for s in SENTENCE_END.split(r["text"].strip()) if WORD.search(s)][-1]) for r in block]
-    vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for item in words for w in item}))}
-    idf = _inverse(_document_frequencies(texts, vocabulary))
     rows = []
     for i, counts in enumerate(map(Counter, words)):
         places = [vocabulary[w] for w in counts]
         weights = np.array(list(counts.values())) * idf[places]
         rows.append((i, places, (weights / max(np.linalg.norm(weights), 1e-12)).tolist()))
-    matrix = scratch.store(scratch.spark.createDataFrame(rows, "item int, word array<int>, weight array<double>").repartition(8), f"items-{block[0]['item_id']}")
+    matrix = scratch.store(small_table(scratch.spark, rows, "item int, word array<int>, weight array<double>").repartition(8), name)
     basis = randomised_svd(matrix, len(vocabulary) + 1, min(RANK, len(block)))
     latent = np.stack([np.array(weight) @ basis[word] for _, word, weight in rows])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
@@ -157,8 +177,24 @@ def _inverse(n: np.ndarray) -> np.ndarray:
     return np.minimum(idf, -np.log(RAREST))
 
 
-def _search(items: Items):
-    """Find the items in each text of the batches."""
+def _search(blocks: list[Items]):
+    """Find the items of all blocks in each text of the batches."""
+    columns = ["doc_id", "item_id", "coverage", "answer_coverage", "cosine", "first_word", "last_word"]
+
+    def searched(batches):
+        finders = [(items.ids, _finder(items)) for items in blocks]
+        for rows in batches:
+            found = []
+            for doc, text in zip(rows["doc_id"], rows["text"]):
+                words = words_of(text)
+                found += [(doc, ids[item], *match) for ids, leaks in finders for item, match in leaks(words).items()]
+            yield pd.DataFrame(found, columns=columns)
+
+    return searched
+
+
+def _finder(items: Items):
+    """A function that finds the items of one block in the words of a text."""
     classes = items.classes()
     overlap = 2 * max(width for width, _ in classes)
     places, answers = [_places(w) for w in items.words], [_places(w) for w in items.answers]
@@ -189,8 +225,8 @@ def _search(items: Items):
         weights = {w: items.idf[items.vocabulary[w]] for w in items.words[item]}
         return sum(weights[w] for w in weights.keys() & set(window)) / max(sum(weights.values()), 1e-12)
 
-    def leaks(text: str | None) -> dict:
-        words, best = words_of(text), {}
+    def leaks(words: list[str]) -> dict:
+        best: dict = {}
         for start in range(0, len(words), SEARCHED_AT_ONCE):
             part = words[start : start + SEARCHED_AT_ONCE + overlap]
             for cosine, first, last, item in candidates(part):
@@ -204,12 +240,7 @@ def _search(items: Items):
                         best[item] = (coverage, answered, cosine, start + first, start + min(last, len(part)) - 1)
         return best
 
-    def searched(batches):
-        for rows in batches:
-            found = [(i, items.ids[item], *match) for i, text in zip(rows["doc_id"], rows["text"]) for item, match in leaks(text).items()]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "coverage", "answer_coverage", "cosine", "first_word", "last_word"])
-
-    return searched
+    return leaks
 
 
 def randomised_svd(matrix: DataFrame, n_words: int, rank: int, turns: int = 3, seed: int = 3) -> np.ndarray:

@@ -82,3 +82,14 @@ def test_copies_are_found_in_a_corpus_of_any_size(spark, monkeypatch):
         monkeypatch.setattr(decontaminate, "_document_frequencies", lambda *given, times=times: times * counted(*given))
         found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
         assert found == {(i, i) for i in range(20)}, times
+
+
+def test_blocks_may_begin_with_the_same_item_id(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
+    monkeypatch.setattr(decontaminate, "PASS_BLOCKS", 2)
+    rng = random.Random(6)
+    texts = [" ".join(f"word{rng.randrange(500)}" for _ in range(20)) for _ in range(9)]  # made-up items
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "item_id int, text string")
+    found = decontaminate.benchmark_leaks(docs, benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 2) for i in range(9)}
