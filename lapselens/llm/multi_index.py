@@ -114,41 +114,51 @@ def near_duplicate_vectors(
     ``n_links`` counts the other vectors found at a cosine of at least ``min_cosine``,
     copies included; ``component_id`` is the smallest id reachable over links, the own one
     included; ``kept`` marks the vector that stays of each component. A vector that is
-    null, empty, all zero, or holds a null, NaN or infinite component links with nothing,
-    and so does one of another length than most. Repeated rows are copies of each other.
+    null, empty, all zero, or holds a null, NaN or infinite component links with nothing.
+    Only vectors of one length are compared with each other. Repeated rows are copies of each other.
     An empty table gives an empty result. Other columns are ignored.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "vectors")
     given = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     sound = F.expr("exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    # Of single numbers only the sign counts.
+    given = given.withColumn("vector", F.when(sound & (F.size("vector") == 1), F.transform("vector", F.signum).cast(given.schema["vector"].dataType)).otherwise(F.col("vector")))
     nodes = given.where(sound).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).where("node is not null")
     nodes = scratch.store(nodes, "nodes")
-    lengths = nodes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if lengths is None or lengths["size"] < 2:
+    # Each length of vectors has an index of its own.
+    lengths = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).where("n > 1").orderBy("size").collect()
+    if not lengths:
         return _result(given, nodes.select("vector", "node", "copies", F.lit(0).cast("bigint").alias("found"), F.col("node").alias("component")))
-    nodes_compared = nodes.where(F.size("vector") == lengths["size"])
-    share = CODEBOOK_SAMPLE / lengths["count"]
-    chosen = nodes_compared.where(F.expr(f"pmod(xxhash64(node), 1000000) < {share * 1e6:.0f}")).select("vector").limit(2 * CODEBOOK_SAMPLE)
-    grid = fit_grid(_unit(chosen.toPandas()["vector"]), lengths["count"], min_cosine, target_recall)
+    found = None
+    for size, n in lengths:
+        part = _links(scratch, nodes.where(F.size("vector") == size), size, n, min_cosine, target_recall)
+        found = part if found is None else found.unionByName(part)
+    counts = found.groupBy("node").agg(F.sum("found").alias("found"))
+    components = connected_components(scratch, found.select(F.col("node").alias("a"), F.col("joined").alias("b")))
+    linked = nodes.join(counts, "node", "left").join(components, "node", "left")
+    return _result(given, linked.select("vector", "node", "copies", F.coalesce("found", F.lit(0)).alias("found"), F.coalesce("component", "node").alias("component")))
+
 
-    located = scratch.store(nodes_compared.mapInPandas(_locate(grid), _with(nodes_compared, "home int, visits array<int>")), "located")
+def _links(scratch: Scratch, nodes: DataFrame, size: int, n: int, min_cosine: float, target_recall: float) -> DataFrame:
+    """(node, found, joined): the links of ``n`` distinct vectors of one length."""
+    chosen = nodes.where(F.expr(f"pmod(xxhash64(node), 1000000) < {CODEBOOK_SAMPLE / n * 1e6:.0f}")).select("vector").limit(2 * CODEBOOK_SAMPLE)
+    grid = fit_grid(_unit(chosen.toPandas()["vector"]), n, min_cosine, target_recall)
+
+    located = scratch.store(nodes.mapInPandas(_locate(grid), _with(nodes, "home int, visits array<int>")), f"located-{size}")
     cells = len(grid.first) * len(grid.second)
     # Both counts have one row per cell of the grid at most.
     rows, queries = np.ones(cells, dtype=int), np.ones(cells, dtype=int)
-    for home, n in located.groupBy("home").count().collect():
-        rows[home] = -(-n // BLOCK_ROWS)
-    for cell, n in located.select(F.explode("visits").alias("cell")).groupBy("cell").count().collect():
-        queries[cell] = -(-n // BLOCK_QUERIES)
+    for home, count in located.groupBy("home").count().collect():
+        rows[home] = -(-count // BLOCK_ROWS)
+    for cell, count in located.select(F.explode("visits").alias("cell")).groupBy("cell").count().collect():
+        queries[cell] = -(-count // BLOCK_QUERIES)
 
     blocks = located.mapInPandas(
         _deal(rows, queries), T.StructType([*T.StructType.fromDDL("cell int, rows int, queries int, stored boolean").fields, *nodes.schema.fields])
     )
-    found = scratch.store(blocks.groupBy("cell", "rows", "queries").applyInPandas(_compare(grid, min_cosine), "node bigint, found bigint, joined bigint"), "found")
-    counts = found.groupBy("node").agg(F.sum("found").alias("found"))
-    components = connected_components(scratch, found.select(F.col("node").alias("a"), F.col("joined").alias("b")))
-    linked = nodes.join(counts, "node", "left").join(components, "node", "left")
-    return _result(given, linked.select("vector", "node", "copies", F.coalesce("found", F.lit(0)).alias("found"), F.coalesce("component", "node").alias("component")))
+    compared = blocks.groupBy("cell", "rows", "queries").applyInPandas(_compare(grid, min_cosine), "node bigint, found bigint, joined bigint")
+    return scratch.store(compared, f"found-{size}")
 
 
 def _with(df: DataFrame, more: str) -> T.StructType:

@@ -49,3 +49,16 @@ def test_only_copies_or_nothing(spark):
     assert multi_index.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
     copies = multi_index.near_duplicate_vectors(spark.createDataFrame([(i, [1.0, 2.0], 0) for i in (5, 3, 9)], schema)).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in copies} == {(5, 2, 3, False), (3, 2, 3, True), (9, 2, 3, False)}
+
+
+def test_every_length_is_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for length in (1, 2, 16):
+        base = rng.normal(size=(40, length))
+        rows += [v.tolist() for v in np.concatenate([base, base[:15] * 2 + 0.01 * rng.normal(size=(15, length))])]
+    rows = list(enumerate(rows))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in multi_index.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), target_recall=1.0).collect()}
+    for length in (1, 2, 16):
+        own = [(i, v) for i, v in rows if len(v) == length]
+        assert {i: found[i] for i, _ in own} == brute_force(own)
