@@ -36,6 +36,8 @@ ENDS = (
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 COLUMN_GAP = "  "
+# Cells are padded to the width of their column, but to no more characters than this.
+WIDEST_PADDING = 80
 
 
 class Lines:
@@ -88,6 +90,10 @@ class Page(HTMLParser):
         self.kept = 0
         self.opened: Counter[str] = Counter()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Conditional comments, whole or damaged, and the like are comments, as in browsers."""
+        return self.parse_bogus_comment(i)
+
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.shut({"head"}, set())
@@ -190,12 +196,12 @@ class Page(HTMLParser):
 
 
 def aligned(table: list[list[list[str]]]) -> list[str]:
-    """The rows of a table as lines; each column is as wide as its widest cell."""
+    """The rows of a table as lines; each column is as wide as its widest cell, up to ``WIDEST_PADDING``."""
     widths: list[int] = []
     for row in table:
         widths += [0] * (len(row) - len(widths))
         for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(len, cell)])
+            widths[i] = min(max([widths[i], *map(len, cell)]), WIDEST_PADDING)
     out = []
     for row in table:
         for at in range(max([0, *map(len, row)])):

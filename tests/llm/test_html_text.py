@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lapselens.llm.html_text import rendered, visible_text
+from lapselens.llm.html_text import COLUMN_GAP, rendered, visible_text
 
 PAGES = {
     "<p>one<p>two<br>three</p>four": "one\n\ntwo\nthree\n\nfour",
@@ -51,3 +51,19 @@ def test_deep_long_and_null_pages(spark):
     rows = [(1, None), (2, ""), (3, deep), (4, "word " * 200_000)]
     found = dict(spark.createDataFrame(rows, "id int, html string").select("id", rendered("html")).collect())
     assert found[1] == found[2] == "" and found[3] == "x" and len(found[4]) == 999_999
+
+
+def test_damaged_declarations_are_comments(spark):
+    pages = ["a<![foo[x]]>b", "a<![ x", "a<![if !IE]>b<![endif]>", "a<!x>b", "a<?php x ?>b", "a<!", "a<![CDATA[x]]>b"]
+    texts = [r.t for r in spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, p string").select(rendered("p").alias("t")).collect()]
+    assert [t.replace(" ", "")[:1] for t in texts] == ["a"] * len(pages)
+    rng = random.Random(9)
+    parts = ["<!", "<![", "<?", "]]>", ">", "<", "--", "[", "x", " ", "if", "CDATA", "<p>", "</p", "&", "'", '"', "<a b='", "DOCTYPE", "é"]
+    for _ in range(20_000):
+        assert isinstance(visible_text("".join(rng.choice(parts) for _ in range(rng.randrange(14)))), str)
+
+
+def test_one_long_cell_does_not_widen_all_rows():
+    page = "<table><tr><td>" + "x" * 50_000 + "<td>end" + "<tr><td>a<td>b" * 5000 + "</table>"
+    text = visible_text(page)
+    assert len(text) < 12 * len(page) and text.startswith("x" * 50_000 + COLUMN_GAP + "end\n") and text.endswith("a" + " " * 81 + "b")
