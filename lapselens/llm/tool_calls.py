@@ -22,7 +22,30 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 
 def canonical(value) -> str:
     """One spelling for equal JSON values: sorted keys, no spaces, plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _refused(name: str):
+    raise ValueError(name)
+
+
+def parsed(body: str | None) -> tuple[object, str | None]:
+    """The value of a JSON text, or the text itself and why it can't be written as canonical JSON."""
+    try:
+        value = json.loads(body or "", parse_constant=_refused)
+    except RecursionError:
+        return body, "arguments: nested too deeply"
+    except ValueError:
+        return body, "arguments: not JSON"
+    try:
+        canonical([[[[value]]]]).encode()  # the message adds some levels
+    except RecursionError:
+        return body, "arguments: nested too deeply"
+    except UnicodeEncodeError:
+        return body, "arguments: half a character"
+    except ValueError:
+        return body, "arguments: number out of range"
+    return value, None
 
 
 def fault(value, schema: dict, where: str = "arguments") -> str | None:
@@ -31,6 +54,8 @@ def fault(value, schema: dict, where: str = "arguments") -> str | None:
         return None  # known only when the other call has run
     kinds = schema.get("type")
     kinds = [kinds] if isinstance(kinds, str) else kinds
+    if strange := [k for k in kinds or [] if k not in TYPES]:
+        return f"{where}: the schema has the unknown type {strange[0]}"
     if kinds and not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
         return f"{where}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
@@ -115,11 +140,8 @@ def linked_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, t
             return state, canonical({"role": role, "content": body})
         if part == 2:
             return state, canonical({"role": role, "tool_call_id": call, "content": body})
-        try:
-            arguments = json.loads(body or "")
-        except ValueError:
-            arguments, wrong = body, "arguments: not JSON"
-        else:
+        arguments, wrong = parsed(body)
+        if not wrong:
             wrong = fault(arguments, tools[role]) if role in tools else "unknown tool"
         return wrong or state, canonical({"role": "assistant", "tool_calls": [{"id": call, "name": role, "arguments": arguments}]})
 

@@ -33,3 +33,11 @@ def test_links_and_order(spark):
     (first,) = [r.message for r in rows if r.part == 1 and (r.conv_id, r.call_id) == (1, "a")]
     assert first == '{"role":"assistant","tool_calls":[{"arguments":{"n":2,"q":"é"},"id":"a","name":"find"}]}'
     assert tool_calls.linked_messages(*(f.limit(0) for f in frames), TOOLS).count() == 0
+
+
+def test_arguments_that_have_no_canonical_form():
+    broken = {'{"q": "\\ud800"}': "half a character", "[" * 100_000: "nested too deeply", '{"n": NaN}': "not JSON", '{"n": 1e999}': "number out of range", '{"n": -Infinity}': "not JSON"}
+    for body, why in broken.items():
+        assert tool_calls.parsed(body) == (body, f"arguments: {why}")
+    assert tool_calls.parsed('{"b": 1, "a": [null]}') == ({"b": 1, "a": [None]}, None)
+    assert tool_calls.fault({"n": 1}, {"properties": {"n": {"type": "int64"}}}) == "arguments.n: the schema has the unknown type int64"
