@@ -42,6 +42,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     ``revisit``), headers (map) and payload_digest. The response must be strictly earlier;
     of several at one time, the one with the largest record_id counts. ``state`` is
 
+    - ``unverified``: the revisit and the response have no validator in common;
     - ``resolved``: the validators agree, and ``headers`` are the response's with the
       permitted ones of the revisit put in;
     - ``changed``: the ETag (or without ETags, the Last-Modified date) differs;
@@ -73,8 +74,8 @@ def _checked(found: DataFrame) -> DataFrame:
     tag = lambda h: F.regexp_replace(_value(h, "etag"), "^W/", "")
     own, stored = F.col("headers"), F.col("full.headers")
     date = "last-modified"
-    same = F.coalesce(tag(own) == tag(stored), _value(own, date) == _value(stored, date), F.lit(True))
-    state = F.when(F.col("full").isNull(), "missing").when(same, "resolved").otherwise("changed")
+    same = F.coalesce(tag(own) == tag(stored), _value(own, date) == _value(stored, date))
+    state = F.when(F.col("full").isNull(), "missing").when(same.isNull(), "unverified").when(same, "resolved").otherwise("changed")
     update = F.filter(own, lambda h: h["name"].isin(*PERMITTED))
     names = F.transform(update, lambda h: h["name"])
     merged = F.array_sort(F.concat(F.filter(stored, lambda h: ~F.array_contains(names, h["name"])), update))

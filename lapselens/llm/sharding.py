@@ -63,7 +63,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     scratch = Scratch(spark, "shards")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + RECORD_BYTES).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
-    rows = scratch.store(rows.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")), "rows")
+    rows = scratch.store(rows.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_crc32"))), F.lit(slots)).cast("int")), "rows")
 
     count_of, size_of = np.zeros(slots, dtype=np.int64), np.zeros(slots)
     for slot, n, size in rows.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():  # a row for each slot at most

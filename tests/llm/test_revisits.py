@@ -41,3 +41,10 @@ def test_latest_earlier_response(spark, seconds):
         headers = dict(r.headers)
         assert headers["date"] == str(r.record_id) and headers["content-type"] == ("response" if r.state == "resolved" else "revisit")
     assert revisits.resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_without_a_common_validator_nothing_is_resolved(spark):
+    at = datetime(2024, 1, 1)
+    rows = [(1, "http://a.example/", at, "response", {"ETag": "x"}, "d", 0), (2, "http://a.example/", at + timedelta(days=1), "revisit", {"Last-Modified": "y"}, None, 0)]
+    (found,) = revisits.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (found.state, found.refers_to, found.payload_digest) == ("unverified", 1, None)
