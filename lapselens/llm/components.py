@@ -3,8 +3,9 @@
 Each round re-hangs every node below the smallest node of its neighbourhood, first for
 larger neighbours, then for smaller ones, until only stars around the smallest node of
 each component are left. The number of rounds grows with the logarithm of the longest
-chain. Minima are aggregated before the shuffle and joined back, so a node with millions
-of links is never gathered in one task.
+chain. Minima are aggregated before the shuffle and stored. So the join that brings them
+back to the links reads both sides straight from a shuffle, and Spark splits the links of a
+node that has very many among tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
     seen, turn = _signature(edges), 0
     while seen[0]:
         turn += 1
-        after = scratch.store(_small_star(_large_star(edges)), f"links-{turn}")
+        after = scratch.store(_small_star(scratch, _large_star(scratch, edges, turn), turn), f"links-{turn}")
         scratch.drop(f"links-{turn - 1}")
         now = _signature(after)
         edges = after
@@ -38,17 +39,19 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
     return edges.select("node", F.col("low").alias("component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(scratch: Scratch, edges: DataFrame, turn: int) -> DataFrame:
     """Hang each node's larger neighbours below the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
     smallest = both.groupBy("node").agg(F.min("low").alias("m")).select("node", F.least("node", "m").alias("m"))
+    smallest = scratch.store(smallest, f"lowest-{turn}")
     hung = both.join(smallest, "node").where("low > node")
     return hung.select(F.col("low").alias("node"), F.col("m").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(scratch: Scratch, edges: DataFrame, turn: int) -> DataFrame:
     """Hang each node and its smaller neighbours below the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("low").alias("m"))
+    edges = scratch.store(edges, f"hung-{turn}")
+    smallest = scratch.store(edges.groupBy("node").agg(F.min("low").alias("m")), f"below-{turn}")
     hung = edges.join(smallest, "node").where("low <> m").select(F.col("low").alias("node"), F.col("m").alias("low"))
     return hung.unionByName(smallest.select("node", F.col("m").alias("low"))).distinct()
 
