@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapselens.llm.scratch import small_table
+
 UNKNOWN = "und"
 FEATURES_LOG2 = 12
 FEATURES = 1 << FEATURES_LOG2
@@ -91,7 +93,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
     spark = labelled.sparkSession
     if not sizes:
         return LanguageModel(np.ones(FEATURES), [], np.zeros((0, FEATURES)))
-    shares = spark.createDataFrame([(k, sample / n) for k, n in sizes.items()], "lang string, share double")
+    shares = small_table(spark, [(k, sample / n) for k, n in sizes.items()], "lang string, share double")
     chosen = known.join(F.broadcast(shares), "lang").where(F.expr("pmod(xxhash64(id), 1000000) < 1000000 * share"))
 
     def counted(batches):

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapselens.llm.scratch import Scratch
+from lapselens.llm.scratch import Scratch, small_table
 
 END = 0
 ISLANDS, EPOCHS, CHILDREN, SURVIVORS = 4, 3, 6, 4
@@ -167,7 +167,7 @@ def evolve(scratch: Scratch, lengths: Counter, capacity: int) -> Packing:
                         people = sorted(people, key=lambda p: fitness(p, capacity))[:SURVIVORS]
                     yield pd.DataFrame({"island": [number], "packing": [_written(people[0])]})
 
-        table = scratch.spark.createDataFrame(rows, "island int, own string, neighbour string").repartition(ISLANDS, "island")
+        table = small_table(scratch.spark, rows, "island int, own string, neighbour string").repartition(ISLANDS, "island")
         evolved = {r["island"]: _read(r["packing"]) for r in table.mapInPandas(island, "island int, packing string").collect()}
         elites = [evolved[i] for i in range(ISLANDS)]
     return min([start, *elites], key=lambda p: fitness(p, capacity))
