@@ -51,3 +51,14 @@ def test_stages_take_an_empty_table(spark):
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tables}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_leaks_without_an_id_go_too(spark):
+    rng = random.Random(8)
+    prose = lambda: " ".join(f"word{rng.randrange(900)}" for _ in range(30))  # made-up texts
+    item, clean = prose(), prose()
+    rows = [(None, f"{clean} {item}", "a"), (None, clean, "b"), (1, clean, "c"), (1, item, "d"), (2, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, content string")
+    tables = Scratch(spark, "test").root
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tables}/benchmark.parquet")
+    assert {r.content for r in corpus_pipeline.benchmark_passages(spark, docs, tables).collect()} == {"b", "c", "e"}
