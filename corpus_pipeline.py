@@ -16,11 +16,6 @@ from lapselens.llm import decontaminate, language, packing, secret_scan, simhash
 from lapselens.llm.scratch import Scratch
 
 
-def _without(docs: DataFrame, ids: DataFrame, purpose: str, key: str = "doc_id") -> DataFrame:
-    """The documents whose key isn't listed; those without a key stay."""
-    return docs.join(Scratch(docs.sparkSession, purpose).store(ids.distinct(), "ids"), key, "left_anti")
-
-
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones are written in, and those without a letter."""
     predicted = language.predicted(language.fit(docs), "text")
@@ -33,17 +28,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     Ids may repeat or be missing, so rows are told apart by a key that is stored with them.
     """
     scratch = Scratch(spark, "rows")
-    rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    groups = simhash.near_duplicate_groups(rows, id_col="_row", shingle_words=3, max_distance=2).select(F.col("doc_id").alias("_row"), "component_id")
-    members = scratch.store(rows.select("_row", "doc_id").join(groups, "_row"), "members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return _without(rows, members.select("_row").join(first, "_row", "left_anti"), "copies", "_row").select(docs.columns)
+    row = "_row" + "_" * max(map(len, docs.columns))  # longer than all names in use
+    rows = scratch.store(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    groups = simhash.near_duplicate_groups(rows, id_col=row, shingle_words=3, max_distance=2).select(F.col("doc_id").alias(row), "component_id")
+    members = scratch.store(rows.select(row, "doc_id").join(groups, row), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    copies = scratch.store(members.select(row).join(first, row, "left_anti"), "copies")
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = decontaminate.benchmark_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return _without(docs, leaks.select("doc_id"), "leaks").select(docs.columns)
+    """Drop documents that hold a passage of the benchmark. Equal texts go together, whatever their ids."""
+    content = F.sha2("text", 256)
+    leaks = decontaminate.benchmark_leaks(docs.select(content.alias("content"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="content")
+    found = Scratch(spark, "leaks").store(leaks.select("doc_id").distinct().withColumnRenamed("doc_id", "content"), "contents")
+    return docs.join(found, content == found["content"], "left_anti")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
