@@ -99,14 +99,24 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
     def counted(batches):
         for rows in batches:
             both = [ngram_counts(t) for t in rows["text"]]
-            out = pd.DataFrame({"lang": rows["lang"], "letters": [n for _, n in both], "counts": [c.astype("int32") for c, _ in both]})
+            places = [np.nonzero(c)[0] for c, _ in both]
+            counts = [c[at].astype("int32") for (c, _), at in zip(both, places)]
+            out = pd.DataFrame({"lang": rows["lang"], "letters": [n for _, n in both], "places": [p.astype("int16") for p in places], "counts": counts})
             yield out[out["letters"] > 0]
 
-    rows = chosen.select("lang", "text").mapInPandas(counted, "lang string, letters bigint, counts array<int>")
-    rows = rows.select("lang", "letters", "counts").toPandas().sort_values(["lang", "letters"], kind="stable")
+    rows = chosen.select("lang", "text").mapInPandas(counted, "lang string, letters bigint, places array<smallint>, counts array<int>")
+    rows = rows.toPandas().sort_values(["lang", "letters"], kind="stable")
     return _fit_sample(rows, clusters)
 
 
+def _dense(rows: pd.DataFrame) -> np.ndarray:
+    """The n-gram counts of texts as a matrix."""
+    matrix = np.zeros((len(rows), FEATURES), dtype=np.float32)
+    for row, places, counts in zip(matrix, rows["places"], rows["counts"]):
+        row[places] = counts
+    return matrix
+
+
 def _fit_sample(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     if rows.empty:
         return LanguageModel(np.ones(FEATURES), [], np.zeros((0, FEATURES)))
@@ -126,7 +136,7 @@ def _limits(rows: pd.DataFrame, clusters: int) -> dict[str, tuple[float, float]]
     near = np.zeros((len(rows), len(languages)))
     for half in (0, 1) if len(rows) > 1 else ():
         model = _fit_centroids(rows.iloc[1 - half :: 2], clusters)
-        cosines = model.vector(np.stack(list(rows["counts"].iloc[half::2])).astype(np.float32)) @ model.centroids.T
+        cosines = model.vector(_dense(rows.iloc[half::2])) @ model.centroids.T
         for k, lang in enumerate(languages):
             near[half::2, k] = cosines[:, np.array(model.languages) == lang].max(1, initial=0.0)
     best, long = near.argmax(1), rows["letters"].to_numpy() >= SHORT
@@ -146,7 +156,7 @@ def _limits(rows: pd.DataFrame, clusters: int) -> dict[str, tuple[float, float]]
 
 
 def _fit_centroids(rows: pd.DataFrame, clusters: int) -> LanguageModel:
-    vectors = np.stack(list(rows["counts"])).astype(np.float32)
+    vectors = _dense(rows)
     idf = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(0))) + 1).astype(np.float32)
     vectors = np.log1p(vectors, out=vectors)
     vectors *= idf
