@@ -39,7 +39,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark. Equal texts go together, whatever their ids."""
-    content = F.sha2("text", 256)
+    content = F.xxhash64("text")  # short, so that the leaks are a small table
     leaks = decontaminate.benchmark_leaks(docs.select(content.alias("content"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="content")
     found = Scratch(spark, "leaks").store(leaks.select("doc_id").distinct().withColumnRenamed("doc_id", "content"), "contents")
     return docs.join(found, content == found["content"], "left_anti")
