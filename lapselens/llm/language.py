@@ -160,7 +160,7 @@ def _fit_centroids(rows: pd.DataFrame, clusters: int) -> LanguageModel:
     idf = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(0))) + 1).astype(np.float32)
     vectors = np.log1p(vectors, out=vectors)
     vectors *= idf
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]  # makes no copy of the matrix
     labels = rows["lang"].to_numpy()
     books = {lang: _spherical_means(vectors[labels == lang], clusters) for lang in sorted(set(labels))}
     names, centroids = np.repeat(list(books), [len(b) for b in books.values()]), np.concatenate(list(books.values()))
