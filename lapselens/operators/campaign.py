@@ -1,10 +1,15 @@
-"""Sizing a retention campaign from churn scores."""
+"""Sizing a retention campaign from churn scores, and turning the scores into probabilities."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapselens.operators.metrics import CHURN_MODELS, valid_scores
 from lapselens.sources.store import TableStore
 
 
@@ -41,3 +46,29 @@ def churn_lift(scored: DataFrame, store: TableStore) -> DataFrame:
     reached = F.sum("lapsed").over(Window.partitionBy(*groups).orderBy("decile").rowsBetween(Window.unboundedPreceding, 0))
     lift = F.col("lapsed") / F.col("customers") / (F.col("hits") / F.col("n"))
     return found.select(*groups, "decile", "customers", "lapsed", "min_score", lift.alias("lift"), (reached / F.col("hits")).alias("captured_share"))
+
+
+def calibrate_churn_scores(scored: DataFrame, models: tuple[str, ...] = CHURN_MODELS) -> DataFrame:
+    """Each customer's probability of lapsing, from a score that only ranks customers.
+
+    Per model, the probability is the non-decreasing function of the score that
+    fits the validation customers best by least squares (isotonic regression).
+    It is a straight line between neighbouring validation scores and constant
+    beyond them; without validation customers it is null. A customer counts once
+    per model, with its latest finite score. Equal scores are counted together
+    before the fit, whose result has a step for each change of probability.
+    """
+    finite = valid_scores(scored, models).where(F.abs("score") < F.lit(float("inf")))
+    latest = finite.groupBy("model", "customer_no").agg(F.max_by(F.struct("split", "actual", "score"), F.struct("scored_at", "score", "split", "actual")).alias("s"))
+    latest = VectorAssembler(inputCols=["score"], outputCol="_x").transform(latest.select("model", "customer_no", "s.*"))
+
+    def calibrated(model: str) -> DataFrame:
+        rows = latest.where(F.col("model") == model)
+        lapsed = F.when(F.col("actual") == 1, 1.0).otherwise(0.0)
+        seen = rows.where(F.col("split") == "validation").groupBy("score", "_x").agg(F.avg(lapsed).alias("y"), F.count(F.lit(1)).cast("double").alias("n"))
+        if seen.isEmpty():
+            return rows.withColumn("lapse_probability", F.lit(None).cast("double"))
+        fit = IsotonicRegression(featuresCol="_x", labelCol="y", weightCol="n", predictionCol="lapse_probability").fit(seen)
+        return fit.transform(rows)
+
+    return reduce(DataFrame.unionByName, map(calibrated, models)).select("model", "customer_no", "split", "score", "lapse_probability")

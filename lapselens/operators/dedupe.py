@@ -25,14 +25,17 @@ def dedupe_lines(log: DataFrame, key: str = "line_id") -> DataFrame:
     return log.dropDuplicates([key])
 
 
-def latest_delivery(accepted: DataFrame) -> DataFrame:
-    """Per line id, the values of its latest delivery and that arrival time."""
+def latest_delivery(accepted: DataFrame, within: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Per line id, the values of its latest delivery and that arrival time.
+
+    Columns named in ``within`` keep deliveries apart (for example by month).
+    """
     newest = F.max_by(
         F.struct(*ROLE_FIELDS, "received_at"),
         F.struct("received_at", "file_name", "row_no"),
     )
-    return accepted.groupBy("line_id").agg(newest.alias("_d")).select(
-        "line_id", *[F.col(f"_d.{c}").alias(c) for c in ROLE_FIELDS], F.col("_d.received_at").alias("received_at")
+    return accepted.groupBy("line_id", *within).agg(newest.alias("_d")).select(
+        "line_id", *within, *[F.col(f"_d.{c}").alias(c) for c in ROLE_FIELDS], F.col("_d.received_at").alias("received_at")
     )
 
 

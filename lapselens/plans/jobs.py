@@ -15,10 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from lapselens.config import Horizon, Roles, SeriesOptions
-from lapselens.operators import approx, baskets, campaign, dedupe, features, labels, metrics, series, windows
+from lapselens.operators import approx, baskets, campaign, cohorts, dedupe, features, labels, metrics, series, windows
 from lapselens.plans import panel, training
 from lapselens.session import workspace
 from lapselens.sources import feed as feed_rules
+from lapselens.sources.history import LogHistory
 from lapselens.sources.store import TableStore
 from lapselens.sources.transactions import TXN_LINES_SCHEMA, bind_log, events_purchase_log, orders_log, read_table, read_transactions
 
@@ -283,6 +284,22 @@ def refresh_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.training_set(bind_log(merged_log(spark, tables_dir), Roles()), DEFAULT)
 
 
+def log_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the log and then the feed month by month into a stored log that keeps every past state.
+
+    Returns what each version holds. A rerun on the same input finds its
+    versions stored and adds nothing.
+    """
+    history = LogHistory(job_store(spark, tables_dir, "history"))
+    history.start(raw_txn_lines(spark, tables_dir))
+    history.load_months(feed_rules.validate_feed(feed_rows(spark, tables_dir)))
+    return history.summary()
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(txn_log(spark, tables_dir))
+
+
 # Scored customers
 
 
@@ -314,3 +331,7 @@ def value_at_risk_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = metrics.valid_scores(scored_customers(spark, tables_dir), metrics.CHURN_MODELS)
     return campaign.churn_lift(scored, job_store(spark, tables_dir, "lift"))
+
+
+def calibrate_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign.calibrate_churn_scores(scored_customers(spark, tables_dir))

@@ -562,3 +562,49 @@ FROM running GROUP BY feature"""
 FEATURE_DRIFT_SQL = _drift()
 
 QUERY_SQL.update({"churn_lift": CHURN_LIFT_SQL, "feature_drift": FEATURE_DRIFT_SQL})
+
+LOG_VERSIONS_SQL = f"""WITH {_FEED_PARSED},
+valid AS (SELECT *, date_trunc('month', received_at) AS arrived FROM checked WHERE reason IS NULL),
+months AS (
+  SELECT CAST(0 AS INTEGER) AS version, CAST(NULL AS DATE) AS month
+  UNION ALL SELECT CAST(row_number() OVER (ORDER BY arrived) AS INTEGER), CAST(arrived AS DATE) FROM (SELECT DISTINCT arrived FROM valid)
+),
+delivered AS (
+  SELECT version, p_line_id AS line_id, p_customer_no AS customer_no, p_basket_id AS basket_id,
+         p_transaction_date AS transaction_date, p_item_net_amount AS item_net_amount
+  FROM months JOIN valid ON arrived <= month
+  QUALIFY row_number() OVER (PARTITION BY version, p_line_id ORDER BY received_at DESC, file_name DESC, row_no DESC) = 1
+),
+state AS (
+  SELECT * FROM delivered
+  UNION ALL
+  SELECT version, line_id, customer_no, basket_id, transaction_date, item_net_amount
+  FROM months, (SELECT DISTINCT * FROM txn_lines) b
+  WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.version = months.version AND d.line_id = b.line_id)
+)
+SELECT version, any_value(month) AS month, count(*) AS lines, count(*) FILTER (WHERE p.line_id IS NULL) AS added,
+       count(*) FILTER (WHERE p.line_id IS NOT NULL AND (
+         s.customer_no, s.basket_id, s.transaction_date, s.item_net_amount
+       ) IS DISTINCT FROM (p.customer_no, p.basket_id, p.transaction_date, p.item_net_amount)) AS changed,
+       coalesce(sum(s.item_net_amount), 0) AS amount
+FROM state s JOIN months USING (version) LEFT JOIN (SELECT * REPLACE (version + 1 AS version) FROM state) p USING (version, line_id)
+GROUP BY version"""
+
+COHORT_RETENTION_SQL = f"""WITH {LOG},
+buyers AS (SELECT customer_no, date_trunc('month', min(transaction_date)) AS cohort_month FROM log GROUP BY customer_no),
+cohorts AS (SELECT cohort_month, count(*) AS customers FROM buyers GROUP BY cohort_month),
+grid AS (
+  SELECT cohort_month, customers, unnest(range(datediff('month', cohort_month, (SELECT max(transaction_date) FROM log)) + 1)) AS months_since
+  FROM cohorts
+),
+bought AS (
+  SELECT cohort_month, datediff('month', cohort_month, transaction_date) AS months_since,
+         count(DISTINCT customer_no) AS active, sum(item_net_amount) AS spend
+  FROM log JOIN buyers USING (customer_no) GROUP BY ALL
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(months_since AS INTEGER) AS months_since, customers,
+       coalesce(active, 0) AS active_customers, coalesce(active, 0) / customers AS retained_share, coalesce(spend, 0) AS spend,
+       CAST(sum(coalesce(spend, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since) AS DOUBLE) / customers AS value_to_date
+FROM grid LEFT JOIN bought USING (cohort_month, months_since)"""
+
+QUERY_SQL.update({"log_versions": LOG_VERSIONS_SQL, "cohort_retention": COHORT_RETENTION_SQL})

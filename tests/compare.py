@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -27,6 +28,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # DuckDB's frames hold dates as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

@@ -32,6 +32,7 @@ FAST = [
     "label_horizon_sweep", "training_set", "training_set_left", "prediction_set", "orders_customer_labels",
     "validate_feed", "feed_rejects", "feed_file_summary", "merge_feed_into_log", "roc_auc",
     "classification_metrics", "pairwise_metrics", "regression_error", "value_at_risk_topk", "churn_lift",
+    "log_versions", "cohort_retention",
 ]
 
 
