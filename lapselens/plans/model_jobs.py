@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselens.models import boosting, logistic
+from lapselens.models.alive import fit_alive, parameter_table, visit_history
 from lapselens.models.ranker import fit_ranker
 from lapselens.operators import metrics
 from lapselens.operators.correlation import correlation_pairs as pair_correlations
@@ -242,3 +243,13 @@ def tune_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         store.write("tuned_churn_model", backtest.model_table(panel, model))
     store.write("tuned_settings", settings)
     return store.read("tuned_settings")
+
+
+def alive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every customer still is one; the fitted parameters are saved as a table."""
+    store = job_store(spark, tables_dir, "alive")
+    store.write("visits", visit_history(txn_log(spark, tables_dir)))
+    history = store.read("visits")
+    model = fit_alive(history)
+    store.write("parameters", parameter_table(model, history))
+    return history.withColumn("alive_probability", model.probability())
