@@ -22,7 +22,7 @@ from lapselens.operators.correlation import top_correlations as strongest_pairs
 from lapselens.operators.drift import feature_drift as feature_distances
 from lapselens.operators.splits import random_split as seeded_split
 from lapselens.operators.splits import stratified_split as class_split
-from lapselens.plans import backtest
+from lapselens.plans import backtest, retraining
 from lapselens.plans.jobs import DEFAULT, job_store, merged_log, monthly_training_panel, txn_log
 from lapselens.plans.modeling import ModelRun
 from lapselens.plans.training import prediction_set
@@ -222,6 +222,15 @@ def nightly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.read("nightly_scores")
 
 
+def retrain_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New models trained after the feed's delivery, each put into service only if it does better."""
+    old = model_run(spark, tables_dir)
+    old.run(until="clv_gbt")
+    store = job_store(spark, tables_dir, "retrain")
+    new = ModelRun(spark, store, lambda: bind_log(merged_log(spark, tables_dir), old.roles), DEFAULT)
+    return retraining.retrain(old, new)
+
+
 def _stored_panel(spark: SparkSession, tables_dir: str):
     """The monthly training panel, written once for the passes that fit on it."""
     store = job_store(spark, tables_dir, "panel")

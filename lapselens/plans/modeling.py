@@ -180,11 +180,12 @@ class ModelRun:
             out = out.unionByName(p)
         self.store.write("matrices", out, partition_by=["target", "split"])
 
-    def projected(self, target: str, rows: DataFrame) -> DataFrame:
+    def projected(self, target: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """The model inputs of new feature rows, by the scaling and axes saved for ``target``."""
+        kept = [self.key, *keep]
         for part in from_projection_table(self.store.read(f"projection_{target}")):
-            rows = part.transform(rows, [self.key]) if part else rows
-        return rows.select(self.key, *self.pcs)
+            rows = part.transform(rows, kept) if part else rows
+        return rows.select(*kept, *self.pcs)
 
     def matrices(self) -> DataFrame:
         stored = self.store.read("matrices")
