@@ -5,11 +5,13 @@ For packing, only the lengths matter, and there are no more different lengths th
 sequence has tokens. So a packing is a list of patterns (which lengths share a sequence)
 with the number of sequences that use each, and its size doesn't grow with the corpus.
 
-Patterns are improved by a grouping genetic algorithm. A child takes over well-filled
-sequences of one parent whole, then those of the other that the remaining pieces still
-allow, and places what was displaced by best fit. Islands evolve apart as Spark tasks and
-pass their best packing on to the next island. At last every piece finds its sequence by
-its rank among the pieces of its length.
+A grouping genetic algorithm finds the packing. It starts from mixed packings that place
+the lengths in random order. A child takes over well-filled sequences of one parent whole,
+then those of the other that the remaining pieces still allow, and places what was displaced
+by best fit. Islands evolve apart as Spark tasks and pass their best packing on to the next
+island. Plain best fit, longest pieces first, is the mark to meet: it is taken only if no
+island needs as few sequences. At last every piece finds its sequence by its rank among the
+pieces of its length.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from lapselens.llm.scratch import Scratch, small_table
 
 END = 0
-ISLANDS, EPOCHS, CHILDREN, SURVIVORS = 4, 3, 6, 4
+ISLANDS, EPOCHS, CHILDREN, SURVIVORS = 4, 8, 40, 4
 # Pieces of one length are ranked in this many parts.
 RANK_PARTS = 256
 # How byte-level BPE splits a text before it merges bytes.
@@ -83,8 +85,11 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(pieces, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def best_fit(packing: Packing, pieces: Counter, capacity: int) -> Packing:
-    """Place pieces, longest first, where they leave the least room; open new sequences if none has room."""
+def best_fit(packing: Packing, pieces: Counter, capacity: int, order: list[int] | None = None) -> Packing:
+    """Place pieces where they leave the least room; open new sequences if none has room.
+
+    The lengths are taken in ``order``, by default the longest first.
+    """
     by_room: dict[int, Packing] = {}
     for pattern, n in packing.items():
         by_room.setdefault(capacity - sum(pattern), {})[pattern] = n
@@ -97,7 +102,7 @@ def best_fit(packing: Packing, pieces: Counter, capacity: int) -> Packing:
             insort(rooms, room)
         by_room[room][pattern] = by_room[room].get(pattern, 0) + n
 
-    for length in sorted(pieces, reverse=True):
+    for length in order or sorted(pieces, reverse=True):
         left = pieces[length]
         while left:
             at = bisect_left(rooms, length)
@@ -136,7 +141,7 @@ def crossed(one: Packing, other: Packing, lengths: Counter, capacity: int, rando
     _take(other, chosen, supply, child)
     # The least filled sequences of the first parent are broken up.
     keep = sorted(one, key=sum, reverse=True)
-    _take(one, keep[: max(1, int(len(keep) * random.uniform(0.6, 1)))], supply, child)
+    _take(one, keep[: max(1, int(len(keep) * random.uniform(0.3, 1)))], supply, child)
     return best_fit(child, +supply, capacity)
 
 
@@ -145,11 +150,19 @@ def fitness(packing: Packing, capacity: int) -> tuple[int, float]:
     return sum(packing.values()), -sum(n * (sum(p) / capacity) ** 2 for p, n in packing.items())
 
 
+def mixed(lengths: Counter, capacity: int, seed: int) -> Packing:
+    """A packing to start from: the lengths are placed in random order, so it wastes some room."""
+    order = np.random.default_rng(seed).permutation(sorted(lengths))
+    return best_fit({}, lengths, capacity, [int(length) for length in order])
+
+
 def evolve(scratch: Scratch, lengths: Counter, capacity: int) -> Packing:
-    """The best packing of all islands. Stops as soon as no packing can be smaller."""
+    """The best packing of all islands, or best fit if that needs fewer sequences.
+
+    Stops as soon as no packing can be smaller.
+    """
     least = -(-sum(length * n for length, n in lengths.items()) // capacity)
-    start = best_fit({}, lengths, capacity)
-    elites = [start] * ISLANDS
+    elites = [mixed(lengths, capacity, seed) for seed in range(ISLANDS)]
     for epoch in range(EPOCHS):
         if min(sum(e.values()) for e in elites) == least:
             break
@@ -170,7 +183,7 @@ def evolve(scratch: Scratch, lengths: Counter, capacity: int) -> Packing:
         table = small_table(scratch.spark, rows, "island int, own string, neighbour string").repartition(ISLANDS, "island")
         evolved = {r["island"]: _read(r["packing"]) for r in table.mapInPandas(island, "island int, packing string").collect()}
         elites = [evolved[i] for i in range(ISLANDS)]
-    return min([start, *elites], key=lambda p: fitness(p, capacity))
+    return min([*elites, best_fit({}, lengths, capacity)], key=lambda p: sum(p.values()))
 
 
 def _written(packing: Packing) -> str:

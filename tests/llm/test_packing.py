@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from lapselens.llm import packing
+from lapselens.llm.scratch import Scratch
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,18 @@ def test_children_hold_the_same_pieces(seed):
         assert max(map(sum, made)) <= 100
 
 
+def test_islands_improve_mixed_packings(spark):
+    """Crossover, not best fit, gives the result, and it needs no more sequences than best fit."""
+    random_lengths = np.random.default_rng(7)
+    lengths = Counter(int(x) for x in random_lengths.gamma(2, 60, 4000).clip(1, 512))
+    plain = packing.best_fit({}, lengths, 512)
+    weakest = min(sum(packing.mixed(lengths, 512, seed).values()) for seed in range(packing.ISLANDS))
+    found = packing.evolve(Scratch(spark, "packing-test"), lengths, 512)
+    assert sum((Counter({k: v * n for k, v in Counter(p).items()}) for p, n in found.items()), Counter()) == lengths
+    assert max(map(sum, found)) <= 512
+    assert sum(found.values()) <= sum(plain.values()) < weakest and found != plain
+
+
 def test_every_token_has_its_place(spark, tokenizer):
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["alpha", "beta", "gamma"]) for _ in range(rng.choice([1, 5, 20, 60, 300]))) for _ in range(400)]
