@@ -177,3 +177,21 @@ def test_penalty_shrinks_leaves_towards_zero(spark):
         model = boosting.fit_early_stopped("classifier", df, df, ["x"], "label", settings).model
         scores = model.score(np.arange(6.0)[:, None])
         assert scores == pytest.approx([-value] * 3 + [value] * 3)
+
+
+def _jobs(spark, name, run):
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_round_over_many_blocks_is_one_job_a_level_and_one_for_the_scores(spark, data, monkeypatch):
+    df, _, _ = data
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 60)
+    fit = lambda rounds: boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", boosting.BoostingSettings(0.1, 2, max_iter=rounds))
+    few, many = (_jobs(spark, f"rounds-{n}", lambda: fit(n)) for n in (2, 6))
+    assert many - few == 4 * (2 + 1)
