@@ -195,3 +195,12 @@ def test_a_round_over_many_blocks_is_one_job_a_level_and_one_for_the_scores(spar
     fit = lambda rounds: boosting.fit_early_stopped("regressor", df, df, FEATURES, "label", boosting.BoostingSettings(0.1, 2, max_iter=rounds))
     few, many = (_jobs(spark, f"rounds-{n}", lambda: fit(n)) for n in (2, 6))
     assert many - few == 4 * (2 + 1)
+
+
+def test_rows_go_on_from_the_node_that_they_have_reached():
+    x = np.random.default_rng(3).integers(0, 9, size=(200, 3))
+    tree = boosting.Tree()
+    left = tree.split(0, 1, 4, (0.1, 0.2))
+    reached = tree.leaves(x)
+    tree.split(left + 1, 2, 3, (0.3, 0.4))
+    assert (tree.leaves(x, reached) == tree.leaves(x)).all() and len(np.unique(tree.leaves(x))) == 3
