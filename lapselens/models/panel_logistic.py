@@ -21,6 +21,8 @@ from lapselens.functions.moments import Scatter, _partition_scatter, empty
 from lapselens.operators.scaling import scaler_and_axes
 
 MONTH = "months_back"
+# All parts of a pass run side by side and each sends the driver one row of sums, so that many at most.
+MAX_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ def _sums(rows: DataFrame, models: dict) -> dict:
             yield pd.DataFrame({"sums": [pickle.dumps(total)]})
 
     result: dict = {}
-    for r in rows.mapInPandas(summed, "sums BINARY").toLocalIterator():
+    for r in rows.coalesce(MAX_PARTS).mapInPandas(summed, "sums BINARY").collect():
         for name, part in pickle.loads(r["sums"]).items():
             result[name] = [a + b for a, b in zip(result[name], part)] if name in result else part
     return result

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lapselens.models import logistic
+from lapselens.models import logistic, panel_logistic
 from lapselens.operators import metrics
 from lapselens.operators.scaling import fit_scaler_and_axes
 from lapselens.plans import backtest
@@ -60,3 +60,20 @@ def test_settings_are_chosen_without_the_newest_month(panel):
     assert backtest.model_table(panel, model).count() == 31
     nothing, none = backtest.tuned_churn_model(panel.where("months_back > 2"), (4,), (0.1,))
     assert none is None and not nothing.first()["chosen"] and nothing.first()["validation_auc"] is None
+
+
+def _jobs(spark, name, run):
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_all_parts_of_the_panel_are_fitted_side_by_side(spark, panel):
+    months = panel_logistic.monthly_scatter(panel, [*FEATURES, "churned"])
+    model = panel_logistic.prepare(months, 2, FEATURES, "churned", 8, 0.1)
+    spread = panel.repartition(6).localCheckpoint()
+    assert _jobs(spark, "fit", lambda: panel_logistic.fit(spread, {0: model}, FEATURES, "churned", turns=1)) == 1
