@@ -61,7 +61,7 @@ def monthly_scatter(panel: DataFrame, columns: list[str]) -> dict[int, Scatter]:
     schema = f"{MONTH} INT, n LONG, mean ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
     rows = panel.select(MONTH, *[F.col(c).cast("double").alias(c) for c in columns])
     found: dict[int, Scatter] = {}
-    for r in rows.mapInPandas(by_month, schema).toLocalIterator():
+    for r in rows.coalesce(MAX_PARTS).mapInPandas(by_month, schema).collect():
         found[r[MONTH]] = found.get(r[MONTH], empty(d)).merge(read(r))
     return found
 

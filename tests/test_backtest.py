@@ -77,3 +77,8 @@ def test_all_parts_of_the_panel_are_fitted_side_by_side(spark, panel):
     model = panel_logistic.prepare(months, 2, FEATURES, "churned", 8, 0.1)
     spread = panel.repartition(6).localCheckpoint()
     assert _jobs(spark, "fit", lambda: panel_logistic.fit(spread, {0: model}, FEATURES, "churned", turns=1)) == 1
+
+
+def test_all_parts_of_the_panel_are_summed_side_by_side(spark, panel):
+    spread = panel.repartition(6).localCheckpoint()
+    assert _jobs(spark, "sums", lambda: panel_logistic.monthly_scatter(spread, FEATURES)) == 1
