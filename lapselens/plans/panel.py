@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapselens.config import Horizon, Roles, SeriesOptions, behaviour_columns, lag_columns
-from lapselens.functions.time import ntz_literal, whole_days
+from lapselens.functions.time import whole_days
 from lapselens.operators.baskets import basket_totals
 from lapselens.operators.features import behaviour_of, complete_cases
+from lapselens.operators.series import Cutoffs
 from lapselens.operators.windows import Bounds, resolve_bounds
 
 
@@ -28,21 +29,19 @@ def monthly_training_panel(
 
     Each month's rows use sales up to its cutoff as features, the month before
     the cutoff as recent activity and the month after it as labels. The line
-    items are read once. A receipt then counts in the features of every later
-    month, so the table costs as many receipt rows as the log has months,
-    times half their number.
+    items are read once. A receipt counts in the features of every later month;
+    it is copied into them only after the shuffles, so what crosses the network
+    grows with the receipts, not with their number times that of the months.
     """
     b = resolve_bounds(log, roles, bounds)
-    cutoffs = [b.hi]
-    while cutoffs[-1] >= b.lo:
-        cutoffs.append(months_before(b.hi, len(cutoffs)))
-    last, ts = len(cutoffs) - 2, F.col(roles.ts)
-    ends = F.array(*[ntz_literal(c) for c in cutoffs])
-    # A receipt of period j was bought after cutoff j + 1 and not after cutoff j.
-    receipts = basket_totals(log, roles).withColumn("period", F.size(F.filter(ends, lambda end: ts <= end)) - 1)
-    tagged = receipts.where("period > 0").withColumn("months_back", F.explode(F.sequence(F.lit(1), F.least("period", F.lit(last)))))
+    times = [b.hi]
+    while times[-1] >= b.lo:
+        times.append(months_before(b.hi, len(times)))
+    cutoffs, ts = Cutoffs(tuple(times)), F.col(roles.ts)
+    ends = cutoffs.ends
+    receipts = basket_totals(log, roles).withColumn("period", cutoffs.period(roles.ts))
     keys, cols = ["months_back", roles.customer], behaviour_columns(options)
-    features = complete_cases(behaviour_of(tagged, roles, options, ("months_back",)), cols)
+    features = complete_cases(behaviour_of(receipts.where("period > 0"), roles, options, ("months_back",), cutoffs), cols)
 
     events, amount = lag_columns(Horizon())
     monthly = receipts.groupBy("period", roles.customer).agg(
