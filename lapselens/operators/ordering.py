@@ -69,13 +69,17 @@ def sliced_running_sums(rows: DataFrame, groups: list[str], order: str, sums: li
     ``order`` should be a number that is unique within a group. A group is cut
     into slices of about equal size at its own quantiles, so that no task
     sorts a whole group; a slice learns from the slices' totals what lies below it.
+    Groups may be large but should be few, such as features: their quantiles and
+    totals go to every task, so the rows are never dealt out by group alone.
     """
     edges = rows.groupBy(*groups).agg(F.percentile_approx(order, [i / slices for i in range(1, slices)], 10 * slices).alias("_edges"))
     # One row of edges per group joins each row; the slice is the number of edges below the value.
-    cut = rows.join(edges, groups).withColumn("_slice", F.size(F.filter("_edges", lambda e: e < F.col(order)))).drop("_edges")
+    cut = rows.join(F.broadcast(edges), groups).withColumn("_slice", F.size(F.filter("_edges", lambda e: e < F.col(order)))).drop("_edges")
     below = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(*groups, "_slice").agg(*[F.sum(c).alias(f"_{c}") for c in sums])
     totals = totals.select(*groups, "_slice", *[F.coalesce(F.sum(f"_{c}").over(below), F.lit(0)).alias(f"_{c}") for c in sums])
     inside = Window.partitionBy(*groups, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = cut.select("*", *[F.sum(c).over(inside).alias(f"upto_{c}") for c in sums]).join(totals, [*groups, "_slice"])
+    # The rows are small, so by their bytes Spark would merge millions of them into a few tasks. A fixed number keeps them apart.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    running = cut.repartition(tasks, *groups, "_slice").select("*", *[F.sum(c).over(inside).alias(f"upto_{c}") for c in sums]).join(F.broadcast(totals), [*groups, "_slice"])
     return running.select(*rows.columns, *[(F.col(f"upto_{c}") + F.col(f"_{c}")).alias(f"upto_{c}") for c in sums])

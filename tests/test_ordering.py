@@ -7,8 +7,9 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lapselens.operators.ordering import series_positions
+from lapselens.operators.ordering import series_positions, sliced_running_sums
 
 START = dt.datetime(2024, 1, 1)
 
@@ -59,3 +60,12 @@ def test_hot_key_spans_many_slices(spark):
 def test_random_series(spark, items, minutes):
     rows = [(k, START + dt.timedelta(minutes=m), i) for i, (k, m) in enumerate(items)]
     _check(spark, rows, minutes)
+
+
+def test_running_sums_of_one_group_are_shared_by_tasks(spark):
+    rows = spark.range(20_000).select(F.lit("a").alias("feature"), (F.col("id") * 0.5).alias("value"), F.lit(1).alias("n"))
+    found = sliced_running_sums(rows, ["feature"], "value", ["n"]).withColumn("task", F.spark_partition_id())
+    assert found.where("upto_n <> value * 2 + 1").count() == 0
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 10_000, sizes
