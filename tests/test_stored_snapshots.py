@@ -29,6 +29,11 @@ def test_receipts_are_shuffled_once(receipts):
     assert len(dealt) <= 4, dealt
 
 
+def test_visits_need_no_sort_by_receipt(receipts):
+    found = features.stored_snapshot_features(receipts)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("most", "snapshots"), [(100_000, ("predict",)), (300, ("history", "predict"))])
 def test_stored_receipts_give_the_same_features(spark, data_dir, receipts, monkeypatch, most, snapshots):
     monkeypatch.setattr(features, "TASK_RECEIPTS", most)  # with 300, the house account is spread over tasks
